@@ -20,8 +20,9 @@ from keyedflow.functions.text import utf8
 from keyedflow.functions.time import EPOCH, format_instant_ms, parse_utc_instant, truncate_ms
 from keyedflow.operators.dedupe import dedupe_by_send_id
 from keyedflow.operators.running import Fold, offset_bucket, running_fold
-from keyedflow.session import job
-from keyedflow.sources.logs import distinct_records, read_table
+from keyedflow.session import job, run_dir
+from keyedflow.sources.logs import distinct_records, envelope, read_table, write_topic
+from keyedflow.sources.tables import committed_versions, merge_by_id
 
 TX_COLUMNS = ["key", "value", "timestamp", "headers"]
 
@@ -194,3 +195,95 @@ def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     for field, missing, good in checks:
         reason = reason.when(missing, F.lit(f"missing:{field}")).when(~good, F.lit(f"wrong_type:{field}"))
     return staged.select("partition", "offset", reason.isNull().alias("valid"), reason.alias("reason"))
+
+
+@job
+def transaction_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land valid transactions as a typed table, rejects to a side table.
+
+    Rows are merged by record id, so re-running the landing adds nothing.
+    """
+    out = out_dir or run_dir(spark, "transaction_landing")
+    t = transactions(_records(spark, tables_dir))
+    typed = t.filter(F.col("reason").isNull()).select(
+        "partition", "offset", "broker_time", "account", "name", "amount", "time", "tx_id")
+    rejects = t.filter(F.col("reason").isNotNull()).select(
+        "partition", "offset", F.col("key_text").alias("key"), F.col("value_text").alias("value"), "reason")
+    merge_by_id(spark, typed, f"{out}/transactions", ["partition", "offset"])
+    merge_by_id(spark, rejects, f"{out}/rejects", ["partition", "offset"])
+    return spark.read.parquet(f"{out}/transactions")
+
+
+def slice_balances(valid: DataFrame) -> DataFrame:
+    return valid.groupBy("account").agg(
+        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("balance"),
+        F.max("time_ms").alias("time"))
+
+
+def merge_balance_slice(spark: SparkSession, store_dir: str, valid_slice: DataFrame, slice_id: str) -> bool:
+    """Merge one slice of valid transactions into the stored balance table.
+
+    The store keeps committed versions ``v=<n>-<slice>``; a slice already
+    merged is skipped, so repeating a run changes nothing. Counts and balances
+    add, time is the later of stored and new. Returns whether it merged.
+    """
+    versions = committed_versions(spark, store_dir)
+    if any(name.split("-", 1)[1] == slice_id for _, name in versions):
+        return False
+    new = slice_balances(valid_slice).alias("n")
+    if versions:
+        old = spark.read.parquet(f"{store_dir}/{versions[-1][1]}").alias("o")
+        merged = old.join(new, F.col("o.account") == F.col("n.account"), "full").select(
+            F.coalesce(F.col("o.account"), F.col("n.account")).alias("account"),
+            (F.coalesce(F.col("o.count"), F.lit(0)) + F.coalesce(F.col("n.count"), F.lit(0))).alias("count"),
+            (F.coalesce(F.col("o.balance"), F.lit(0)) + F.coalesce(F.col("n.balance"), F.lit(0)))
+            .cast("bigint").alias("balance"),
+            F.greatest(F.col("o.time"), F.col("n.time")).alias("time"))
+    else:
+        merged = new
+    number = versions[-1][0] + 1 if versions else 0
+    finish_balances(merged).write.mode("overwrite").parquet(f"{store_dir}/v={number:06d}-{slice_id}")
+    return True
+
+
+def read_balances(spark: SparkSession, store_dir: str) -> DataFrame:
+    versions = committed_versions(spark, store_dir)
+    if not versions:
+        raise FileNotFoundError(f"no committed balance version under {store_dir}")
+    return spark.read.parquet(f"{store_dir}/{versions[-1][1]}")
+
+
+@job
+def bank_balance_incremental(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                             cutoff: str = "2026-06-16 00:00:00") -> DataFrame:
+    """Balances kept up to date by merging slices: before ``cutoff``, then the rest."""
+    store = store_dir or f"{run_dir(spark, 'bank_balance_incremental')}/balances"
+    valid = valid_transactions(_records(spark, tables_dir))
+    cut = F.lit(cutoff).cast("timestamp")
+    merge_balance_slice(spark, store, valid.filter(F.col("broker_time") < cut), "before-" + cutoff[:10])
+    merge_balance_slice(spark, store, valid.filter(F.col("broker_time") >= cut), "from-" + cutoff[:10])
+    return read_balances(spark, store)
+
+
+@job
+def publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  partitions: int = 6, topic: str = "bank-balance-updates") -> DataFrame:
+    """Each account's running balance document published as keyed records.
+
+    An account's records all go to partition ``xxhash64(account) mod n`` and get
+    dense offsets there in changelog order; numbering is a bucketed running
+    count, so no task holds a whole output partition.
+    """
+    out = out_dir or run_dir(spark, "publish_keyed")
+    hist = balance_history(valid_transactions(_records(spark, tables_dir)))
+    placed = hist.select(
+        "partition", "offset", "account", "broker_time",
+        balance_document(F.col("count"), F.col("balance"), F.col("time")).alias("doc"),
+        F.pmod(F.xxhash64("account"), F.lit(partitions)).cast("int").alias("out_partition"))
+    numbered = running_fold(placed, key=["out_partition"], order=["partition", "offset"],
+                            bucket=offset_bucket("partition", "offset"), folds={"_n": Fold("count")})
+    rows = numbered.select(*envelope(F.col("account"), F.col("doc"), topic, F.col("out_partition"),
+                                     F.col("_n") - 1, F.col("broker_time")))
+    write_topic(rows, f"{out}/{topic}")
+    return spark.read.parquet(f"{out}/{topic}").select("key", "value", "topic", "partition",
+                                                       "offset", "timestamp")

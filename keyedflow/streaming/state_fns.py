@@ -1,0 +1,47 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+They run in Python workers; this module's code ships with the query, so
+executors need no installed copy of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CHOICE_STATE = "colour string, ts long, part int, off long"
+DELTA_SCHEMA = "colour string, delta long"
+
+
+def retract_choice(key, batches, state):
+    """Keep each user's current choice; emit -1 for the colour left, +1 for the new one.
+
+    Records carry their original order (ts, part, off). A record not later than
+    the one already applied is stale and changes nothing, so batch boundaries
+    and replays cannot reorder a user's history.
+    """
+    if state.exists:
+        colour, ts, part, off = state.get
+        current = (ts, part, off)
+    else:
+        colour, current = None, None
+    start_colour = colour
+    rows = pd.concat(list(batches), ignore_index=True) if batches is not None else None
+    if rows is not None and len(rows):
+        rows = rows.sort_values(["ts", "part", "off"], kind="stable")
+        for c, ts, part, off in zip(rows["colour"], rows["ts"], rows["part"], rows["off"]):
+            order = (int(ts), int(part), int(off))
+            if current is not None and order <= current:
+                continue
+            colour, current = c, order
+    out = []
+    if current is not None:
+        state.update((colour, current[0], current[1], current[2]))
+        if start_colour is not None:
+            out.append((start_colour, -1))
+        out.append((colour, 1))
+    yield pd.DataFrame(out, columns=["colour", "delta"])
