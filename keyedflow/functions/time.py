@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp")
+
+
+def epoch() -> Column:
+    """1970-01-01T00:00:00Z as a timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp")
 
 # yyyy-MM-ddTHH:mm:ss, an optional fraction of any length, and a trailing Z.
 _INSTANT = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]+))?Z\z"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from keyedflow.functions.json import json_field, json_has, json_object, json_string, json_type, lenient_long
 from keyedflow.functions.records import header_text
 from keyedflow.functions.text import utf8
-from keyedflow.functions.time import EPOCH, format_instant_ms, parse_utc_instant, truncate_ms
+from keyedflow.functions.time import epoch, format_instant_ms, parse_utc_instant, truncate_ms
 from keyedflow.operators.dedupe import dedupe_by_send_id
 from keyedflow.operators.running import Fold, offset_bucket, running_fold
 from keyedflow.session import job, run_dir
@@ -88,7 +88,7 @@ def fold_balances(valid: DataFrame) -> DataFrame:
 
 def finish_balances(agg: DataFrame) -> DataFrame:
     """Clamp time at the epoch and render the balance document."""
-    time = F.greatest(F.col("time"), EPOCH)
+    time = F.greatest(F.col("time"), epoch())
     return agg.select("account", "count", "balance", time.alias("time"),
                       balance_document(F.col("count"), F.col("balance"), time).alias("value"))
 
@@ -128,7 +128,7 @@ def balance_history(valid: DataFrame, offset_span: int = 1 << 20) -> DataFrame:
                "max_time": Fold("max", F.col("time_ms"))})
     return folded.select("partition", "offset", "account", "count",
                          F.col("balance").cast("bigint").alias("balance"),
-                         F.greatest(F.col("max_time"), EPOCH).alias("time"), "broker_time")
+                         F.greatest(F.col("max_time"), epoch()).alias("time"), "broker_time")
 
 
 @job
@@ -287,3 +287,15 @@ def publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     write_topic(rows, f"{out}/{topic}")
     return spark.read.parquet(f"{out}/{topic}").select("key", "value", "topic", "partition",
                                                        "offset", "timestamp")
+
+
+# Reference SQL (DuckDB) for the retry de-duplication: first record per send id.
+DEDUPE_RETRIES_SQL = """
+WITH recs AS (
+  SELECT DISTINCT partition, "offset",
+         decode(list_filter(headers, lambda h: h.key = 'tx-id')[1].value) AS tx_id
+  FROM bank_transactions),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY partition, "offset") AS rn FROM recs)
+SELECT partition, "offset", tx_id FROM ranked WHERE tx_id IS NULL OR rn = 1
+"""

@@ -165,3 +165,63 @@ def keyed_line_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     parsed.filter(F.col("key").isNotNull()).select(
         "partition", "offset", "timestamp", "key", "value").write.mode("overwrite").parquet(f"{out}/records")
     return spark.read.parquet(f"{out}/records")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# whose result plain SQL states exactly. Tests compare the jobs against them.
+
+_ALL_LOG_IDS = " UNION ALL ".join(
+    f"SELECT topic, partition, \"offset\", timestamp, key, value FROM {name}"
+    for name in ("bank_transactions", "text_lines", "colour_choices", "user_profiles",
+                 "user_purchases", "posts", "customer_messages"))
+
+DELIVERY_REPORT_SQL = f"""
+WITH ids AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM ({_ALL_LOG_IDS}))
+SELECT topic, partition, count(*) AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset, min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM ids GROUP BY topic, partition
+"""
+
+_BOUNDS_SQL = f"""
+bounds AS (SELECT topic, partition, min("offset") AS first, max("offset") + 1 AS "end"
+           FROM ({_ALL_LOG_IDS}) GROUP BY topic, partition),
+positions AS (SELECT DISTINCT group_id, topic, partition, committed FROM consumer_positions)
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {_BOUNDS_SQL}
+SELECT p.group_id, p.topic, p.partition, p.committed, b."end" AS end_offset,
+       b."end" - p.committed AS lag
+FROM positions p LEFT JOIN bounds b ON p.topic = b.topic AND p.partition = b.partition
+"""
+
+RESET_POSITIONS_SQL = f"""
+WITH {_BOUNDS_SQL}
+SELECT p.group_id, p.topic, p.partition, p.committed,
+       CASE WHEN b.first IS NULL THEN p.committed
+            ELSE greatest(b.first, least(b."end", p.committed - 2)) END AS new_committed
+FROM positions p LEFT JOIN bounds b ON p.topic = b.topic AND p.partition = b.partition
+"""
+
+REPLAY_RANGE_SQL = """
+SELECT DISTINCT partition, "offset", decode(key) AS key, decode(value) AS value, timestamp
+FROM bank_transactions WHERE partition = 0 AND "offset" >= 15
+ORDER BY "offset" LIMIT 5
+"""
+
+RECORD_IDS_SQL = """
+SELECT DISTINCT partition, "offset", topic || '_' || partition || '_' || "offset" AS doc_id FROM posts
+"""
+
+TOPIC_SCAN_SQL = """
+SELECT DISTINCT topic, partition, "offset", timestamp, decode(key) AS key, decode(value) AS value,
+       decode(list_filter(headers, lambda h: h.key = 'tx-id')[1].value) AS tx_id
+FROM bank_transactions
+"""
+
+KEYED_LINE_INGEST_SQL = """
+WITH recs AS (SELECT DISTINCT partition, "offset", timestamp, decode(value) AS line FROM colour_choices)
+SELECT partition, "offset", timestamp, substr(line, 1, strpos(line, ',') - 1) AS key,
+       substr(line, strpos(line, ',') + 1) AS value
+FROM recs WHERE line IS NOT NULL AND strpos(line, ',') > 0
+"""

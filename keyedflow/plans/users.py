@@ -153,3 +153,62 @@ def purchase_enrichment_as_of(spark: SparkSession, tables_dir: str, out_dir: str
     stored = spark.read.parquet(f"{out}/left")
     stored.filter("matched").drop("matched").write.mode("overwrite").parquet(f"{out}/inner")
     return stored
+
+
+# Reference SQL (DuckDB) for the changelog-to-table jobs above.
+_LAST_PROFILE_SQL = """
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, partition DESC) AS rn
+    FROM user_profiles WHERE key IS NOT NULL) WHERE rn = 1)
+"""
+
+USER_SNAPSHOT_SQL = "WITH " + _LAST_PROFILE_SQL + """
+SELECT decode(key) AS user, decode(value) AS profile, partition, "offset", timestamp
+FROM last WHERE value IS NOT NULL
+"""
+
+COMPACT_TOPIC_SQL = "WITH " + _LAST_PROFILE_SQL + """
+SELECT key, value, topic, partition, "offset", timestamp FROM last
+"""
+
+PROFILE_VALIDITY_INTERVALS_SQL = """
+WITH recs AS (SELECT DISTINCT key, value, partition, "offset", timestamp FROM user_profiles
+              WHERE key IS NOT NULL)
+SELECT decode(key) AS user, partition, "offset", decode(value) AS profile, timestamp AS valid_from,
+       lead(timestamp) OVER (PARTITION BY key ORDER BY timestamp, "offset") AS valid_to
+FROM recs
+"""
+
+_ENRICHMENT_SQL = "WITH " + _LAST_PROFILE_SQL + """,
+snap AS (SELECT key, value FROM last WHERE value IS NOT NULL),
+buys AS (SELECT DISTINCT partition, "offset", key, value FROM user_purchases
+         WHERE key IS NOT NULL AND value IS NOT NULL)
+SELECT b.partition, b."offset", decode(b.key) AS user, s.key IS NOT NULL AS matched,
+       CASE WHEN s.key IS NOT NULL
+            THEN 'Purchase=' || decode(b.value) || ',UserInfo=[' || decode(s.value) || ']'
+            ELSE 'Purchase=' || decode(b.value) || ',UserInfo=null' END AS enriched
+FROM buys b LEFT JOIN snap s ON b.key = s.key
+"""
+
+PURCHASE_ENRICHMENT_LEFT_SQL = _ENRICHMENT_SQL
+
+PURCHASE_ENRICHMENT_INNER_SQL = (
+    "SELECT partition, \"offset\", user, enriched FROM (" + _ENRICHMENT_SQL + ") WHERE matched")
+
+PURCHASE_ENRICHMENT_AS_OF_SQL = """
+WITH ups AS (SELECT DISTINCT key, value, "offset", timestamp FROM user_profiles WHERE key IS NOT NULL),
+buys AS (SELECT DISTINCT partition, "offset", key, value, timestamp FROM user_purchases
+         WHERE key IS NOT NULL AND value IS NOT NULL),
+pick AS (
+  SELECT b.partition, b."offset", b.key, b.value,
+         (SELECT u.value FROM ups u WHERE u.key = b.key AND u.timestamp <= b.timestamp
+          ORDER BY u.timestamp DESC, u."offset" DESC LIMIT 1) AS profile,
+         EXISTS (SELECT 1 FROM ups u WHERE u.key = b.key AND u.timestamp <= b.timestamp) AS has_prior
+  FROM buys b)
+SELECT partition, "offset", decode(key) AS user, (profile IS NOT NULL) AS matched,
+       CASE WHEN profile IS NOT NULL
+            THEN 'Purchase=' || decode(value) || ',UserInfo=[' || decode(profile) || ']'
+            ELSE 'Purchase=' || decode(value) || ',UserInfo=null' END AS enriched
+FROM pick
+"""

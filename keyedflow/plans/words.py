@@ -138,3 +138,13 @@ def publish_unkeyed(spark: SparkSession, tables_dir: str, out_dir: str | None =
     write_topic(rows, f"{out}/{topic}")
     return spark.read.parquet(f"{out}/{topic}").select("key", "value", "topic", "partition",
                                                        "offset", "timestamp")
+
+
+# Reference SQL (DuckDB) for the record dump: plain concatenation, nulls printed as null.
+RECORD_DUMP_SQL = """
+WITH recs AS (SELECT DISTINCT partition, "offset", key, value FROM text_lines)
+SELECT partition, "offset",
+       'Key: ' || coalesce(decode(key), 'null') || ', Value: ' || coalesce(decode(value), 'null')
+       || ', Partition: ' || partition || ', Offset: ' || "offset" AS line
+FROM recs
+"""
