@@ -18,6 +18,7 @@ from keyedflow.functions.json import json_field, json_has, json_object, json_str
 from keyedflow.functions.records import header_text
 from keyedflow.functions.text import utf8
 from keyedflow.functions.time import epoch, format_instant_ms, parse_utc_instant, truncate_ms
+from keyedflow.operators.columns import evaluate_once
 from keyedflow.operators.dedupe import dedupe_by_send_id
 from keyedflow.operators.running import Fold, offset_bucket, running_fold
 from keyedflow.session import job, run_dir
@@ -30,14 +31,17 @@ TX_COLUMNS = ["key", "value", "timestamp", "headers"]
 def transactions(log: DataFrame) -> DataFrame:
     """Typed view of transaction records, one row per input row.
 
-    Columns: partition, offset, broker_time, account, name, amount, time
-    (microseconds), time_ms, tx_id, key_text, value_text and ``reason``, which
-    is null for a valid transaction and otherwise the first failing check:
-    null_key, null_value, bad_json, no_amount, bad_time.
+    Columns: topic, partition, offset, broker_time, account, name, amount, time
+    (microseconds), time_ms, tx_id, ``reason`` (null for a valid transaction,
+    otherwise the first failing check: null_key, null_value, bad_json,
+    no_amount, bad_time) and, for rejects only, key_text and value_text.
+
+    Rows stay narrow: the payload text is kept only where a reject needs it,
+    so parsing before the de-duplication shuffle also shrinks that shuffle.
     """
     text = utf8("value")
     staged = log.select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"),
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
         F.col("key").isNull().alias("_no_key"), F.col("value").isNull().alias("_no_value"),
         utf8("key").alias("key_text"), text.alias("value_text"),
         header_text(F.col("headers"), "tx-id").alias("tx_id"),
@@ -56,14 +60,30 @@ def transactions(log: DataFrame) -> DataFrame:
               .when(v.isNull(), "bad_json")
               .when(~F.col("_has_amount"), "no_amount")
               .when(F.col("time").isNull(), "bad_time"))
-    return typed.select(
-        "partition", "offset", "broker_time", F.col("key_text").alias("account"), "name",
-        "amount", "time", truncate_ms(F.col("time")).alias("time_ms"), "tx_id",
-        "key_text", "value_text", reason.alias("reason"))
+    rejected = reason.isNotNull()
+    return evaluate_once(typed.select(
+        "topic", "partition", "offset", "broker_time", F.col("key_text").alias("account"), "name",
+        "amount", "time", truncate_ms(F.col("time")).alias("time_ms"), "tx_id", reason.alias("reason"),
+        F.when(rejected, F.col("key_text")).alias("key_text"),
+        F.when(rejected, F.col("value_text")).alias("value_text")))
+
+
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "bank_transactions").select("topic", "partition", "offset", *TX_COLUMNS)
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_records(read_table(spark, tables_dir, "bank_transactions"), *TX_COLUMNS)
+def typed_records(spark: SparkSession, tables_dir: str, *columns: str, valid: bool | None = True) -> DataFrame:
+    """Distinct typed transactions with ``columns`` (valid ones, rejects, or all).
+
+    Records are decoded where they are read and only the typed columns cross
+    the de-duplication shuffle; copies decode to identical rows.
+    """
+    t = transactions(_log(spark, tables_dir))
+    if valid is True:
+        t = t.filter(F.col("reason").isNull())
+    elif valid is False:
+        t = t.filter(F.col("reason").isNotNull())
+    return distinct_records(t, *columns)
 
 
 def valid_transactions(records: DataFrame) -> DataFrame:
@@ -96,16 +116,15 @@ def finish_balances(agg: DataFrame) -> DataFrame:
 @job
 def bank_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final balance table over every distinct transaction record."""
-    return fold_balances(valid_transactions(_records(spark, tables_dir)))
+    return fold_balances(typed_records(spark, tables_dir, "account", "amount", "time_ms"))
 
 
 @job
 def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct record the balance job does not count, with the reason."""
-    t = transactions(_records(spark, tables_dir))
-    return t.filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", F.col("key_text").alias("key"),
-        F.col("value_text").alias("value"), "reason")
+    t = typed_records(spark, tables_dir, "key_text", "value_text", "reason", valid=False)
+    return t.select("partition", "offset", F.col("key_text").alias("key"),
+                    F.col("value_text").alias("value"), "reason")
 
 
 def landed_transactions(records: DataFrame) -> DataFrame:
@@ -134,14 +153,14 @@ def balance_history(valid: DataFrame, offset_span: int = 1 << 20) -> DataFrame:
 @job
 def bank_balance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The balance changelog: one row per valid transaction."""
-    hist = balance_history(valid_transactions(_records(spark, tables_dir)))
+    hist = balance_history(typed_records(spark, tables_dir, "account", "amount", "time_ms", "broker_time"))
     return hist.select("partition", "offset", "account", "count", "balance", "time")
 
 
 @job
 def late_transactions(spark: SparkSession, tables_dir: str, offset_span: int = 1 << 20) -> DataFrame:
     """Transactions whose time is before one already seen for the account."""
-    valid = valid_transactions(_records(spark, tables_dir))
+    valid = typed_records(spark, tables_dir, "account", "time_ms")
     folded = running_fold(
         valid.select("partition", "offset", "account", "time_ms"),
         key=["account"], order=["partition", "offset"],
@@ -166,19 +185,18 @@ def dedupe_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def bank_balance_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balances as an idempotent producer would have stored the log."""
-    log = read_table(spark, tables_dir, "bank_transactions")
-    cols = ["topic", "partition", "offset"] + TX_COLUMNS
-    with_id = log.select(*cols, header_text(F.col("headers"), "tx-id").alias("_send_id"))
-    kept = dedupe_by_send_id(with_id, "_send_id")
-    return fold_balances(valid_transactions(kept))
+    t = transactions(_log(spark, tables_dir)).select(
+        "topic", "partition", "offset", "tx_id", "account", "amount", "time_ms", "reason")
+    kept = dedupe_by_send_id(t, "tx_id")
+    return fold_balances(kept.filter(F.col("reason").isNull()))
 
 
 @job
 def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict check of each payload against {name: string, amount: int, time: string}."""
-    recs = _records(spark, tables_dir)
+    recs = _log(spark, tables_dir)
     v = json_object(utf8("value"))
-    staged = recs.select("partition", "offset", v.alias("_v"))
+    staged = recs.select("topic", "partition", "offset", v.alias("_v"))
     checks = []
     for field, ok in (("name", lambda t: t == "STRING"),
                       ("amount", None),
@@ -194,7 +212,8 @@ def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     reason = F.when(F.col("_v").isNull(), F.lit("not_json"))
     for field, missing, good in checks:
         reason = reason.when(missing, F.lit(f"missing:{field}")).when(~good, F.lit(f"wrong_type:{field}"))
-    return staged.select("partition", "offset", reason.isNull().alias("valid"), reason.alias("reason"))
+    checked = staged.select("topic", "partition", "offset", reason.isNull().alias("valid"), reason.alias("reason"))
+    return distinct_records(checked, "valid", "reason").drop("topic")
 
 
 @job
@@ -204,7 +223,7 @@ def transaction_landing(spark: SparkSession, tables_dir: str, out_dir: str | Non
     Rows are merged by record id, so re-running the landing adds nothing.
     """
     out = out_dir or run_dir(spark, "transaction_landing")
-    t = transactions(_records(spark, tables_dir))
+    t = transactions(_log(spark, tables_dir))
     typed = t.filter(F.col("reason").isNull()).select(
         "partition", "offset", "broker_time", "account", "name", "amount", "time", "tx_id")
     rejects = t.filter(F.col("reason").isNotNull()).select(
@@ -258,7 +277,7 @@ def bank_balance_incremental(spark: SparkSession, tables_dir: str, store_dir: st
                              cutoff: str = "2026-06-16 00:00:00") -> DataFrame:
     """Balances kept up to date by merging slices: before ``cutoff``, then the rest."""
     store = store_dir or f"{run_dir(spark, 'bank_balance_incremental')}/balances"
-    valid = valid_transactions(_records(spark, tables_dir))
+    valid = typed_records(spark, tables_dir, "account", "amount", "time_ms", "broker_time")
     cut = F.lit(cutoff).cast("timestamp")
     merge_balance_slice(spark, store, valid.filter(F.col("broker_time") < cut), "before-" + cutoff[:10])
     merge_balance_slice(spark, store, valid.filter(F.col("broker_time") >= cut), "from-" + cutoff[:10])
@@ -275,7 +294,7 @@ def publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     count, so no task holds a whole output partition.
     """
     out = out_dir or run_dir(spark, "publish_keyed")
-    hist = balance_history(valid_transactions(_records(spark, tables_dir)))
+    hist = balance_history(typed_records(spark, tables_dir, "account", "amount", "time_ms", "broker_time"))
     placed = hist.select(
         "partition", "offset", "account", "broker_time",
         balance_document(F.col("count"), F.col("balance"), F.col("time")).alias("doc"),

@@ -36,19 +36,34 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of a folder of Parquet tables (``<name>.parquet``)."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One table of a folder of Parquet tables (``<name>.parquet``), spread."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits than that.
+
+    Large inputs have many splits and are returned unchanged; a small table
+    stored as one row group would otherwise be decoded by a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def distinct_records(log: DataFrame, *columns: str) -> DataFrame:
     """One row per record id, keeping only ``columns`` besides the id.
 
-    Copies of a record are identical rows, so keeping any one is exact. Columns
-    are pruned before the shuffle, which is hash-partitioned on the record id
-    and therefore even however keys are skewed.
+    Copies of a record are identical rows (an at-least-once landing writes the
+    same bytes again), so a plain ``distinct`` over the id and the kept columns
+    is exact. It runs as a hash aggregate with map-side de-duplication, where a
+    ``dropDuplicates`` on the id alone would fall back to a sort-based
+    aggregate for the binary columns. Columns are pruned before the shuffle,
+    whose hash covers the record id, so it is even however keys are skewed.
     """
     keep = list(dict.fromkeys(RECORD_ID + list(columns)))
-    return log.select(*keep).dropDuplicates(RECORD_ID)
+    return log.select(*keep).distinct()
 
 
 def read_records(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:

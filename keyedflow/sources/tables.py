@@ -39,9 +39,10 @@ def committed_versions(spark: SparkSession, store_dir: str) -> list[tuple[int, s
 def merge_by_id(spark: SparkSession, rows: DataFrame, table_dir: str, id_cols: list[str]) -> int:
     """Append the rows whose id the table does not hold yet; returns rows added.
 
-    Copies within ``rows`` are stored once, and re-running adds nothing.
+    Rows sharing an id are copies, so a ``distinct`` stores them once (as a
+    hash aggregate), and re-running adds nothing.
     """
-    fresh = rows.dropDuplicates(id_cols)
+    fresh = rows.distinct()
     if exists(spark, f"{table_dir}/_SUCCESS"):
         fresh = fresh.join(spark.read.parquet(table_dir).select(*id_cols), id_cols, "left_anti")
     staged = fresh.persist()
