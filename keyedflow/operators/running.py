@@ -45,21 +45,23 @@ def _order_struct(order: list) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
 
 
-def _key_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def running_fold(df: DataFrame, key: list[str], order: list, bucket: Column,
-                 folds: dict[str, Fold]) -> DataFrame:
+                 folds: dict[str, Fold], distinct: bool = False) -> DataFrame:
     """Add the ``folds`` columns to ``df``, computed per ``key`` in ``order``.
 
     ``bucket`` must never decrease along ``order`` within a key (for example an
     hour of the timestamp when the order starts with the timestamp, or an offset
     range when it starts with partition and offset).
+
+    With ``distinct``, identical rows (copies of a record) are dropped inside
+    the (key, bucket) partitioning the fold shuffles to anyway: copies share
+    key and bucket, so one shuffle serves both the de-duplication and the fold.
     """
     base = df.withColumn(_B, bucket)
     ordered = [F.col(c) if isinstance(c, str) else c for c in order]
     part = key + [_B]
+    if distinct:
+        base = base.repartition(*[F.col(c) for c in part]).distinct()
     w_incl = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
     w_excl = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
     w_next = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(1, Window.unboundedFollowing)

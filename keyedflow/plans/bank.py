@@ -72,18 +72,21 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bank_transactions").select("topic", "partition", "offset", *TX_COLUMNS)
 
 
-def typed_records(spark: SparkSession, tables_dir: str, *columns: str, valid: bool | None = True) -> DataFrame:
-    """Distinct typed transactions with ``columns`` (valid ones, rejects, or all).
+def typed_records(spark: SparkSession, tables_dir: str, *columns: str, valid: bool | None = True,
+                  distinct: bool = True) -> DataFrame:
+    """Typed transactions with ``columns`` (valid ones, rejects, or all).
 
     Records are decoded where they are read and only the typed columns cross
-    the de-duplication shuffle; copies decode to identical rows.
+    the de-duplication shuffle; copies decode to identical rows. With
+    ``distinct=False`` the caller drops copies itself (inside a later shuffle).
     """
     t = transactions(_log(spark, tables_dir))
     if valid is True:
         t = t.filter(F.col("reason").isNull())
     elif valid is False:
         t = t.filter(F.col("reason").isNotNull())
-    return distinct_records(t, *columns)
+    keep = list(dict.fromkeys(["topic", "partition", "offset", *columns]))
+    return distinct_records(t, *columns) if distinct else t.select(*keep)
 
 
 def valid_transactions(records: DataFrame) -> DataFrame:
@@ -133,7 +136,7 @@ def landed_transactions(records: DataFrame) -> DataFrame:
                     "time", "tx_id")
 
 
-def balance_history(valid: DataFrame, offset_span: int = 1 << 20) -> DataFrame:
+def balance_history(valid: DataFrame, offset_span: int = 1 << 20, distinct: bool = False) -> DataFrame:
     """Count, balance and running max time after each transaction of an account.
 
     An account lives in one log partition, so (partition, offset) orders its
@@ -144,7 +147,7 @@ def balance_history(valid: DataFrame, offset_span: int = 1 << 20) -> DataFrame:
         key=["account"], order=["partition", "offset"],
         bucket=offset_bucket("partition", "offset", offset_span),
         folds={"count": Fold("count"), "balance": Fold("sum", F.col("amount")),
-               "max_time": Fold("max", F.col("time_ms"))})
+               "max_time": Fold("max", F.col("time_ms"))}, distinct=distinct)
     return folded.select("partition", "offset", "account", "count",
                          F.col("balance").cast("bigint").alias("balance"),
                          F.greatest(F.col("max_time"), epoch()).alias("time"), "broker_time")
@@ -153,19 +156,20 @@ def balance_history(valid: DataFrame, offset_span: int = 1 << 20) -> DataFrame:
 @job
 def bank_balance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The balance changelog: one row per valid transaction."""
-    hist = balance_history(typed_records(spark, tables_dir, "account", "amount", "time_ms", "broker_time"))
+    valid = typed_records(spark, tables_dir, "account", "amount", "time_ms", "broker_time", distinct=False)
+    hist = balance_history(valid, distinct=True)
     return hist.select("partition", "offset", "account", "count", "balance", "time")
 
 
 @job
 def late_transactions(spark: SparkSession, tables_dir: str, offset_span: int = 1 << 20) -> DataFrame:
     """Transactions whose time is before one already seen for the account."""
-    valid = typed_records(spark, tables_dir, "account", "time_ms")
+    valid = typed_records(spark, tables_dir, "account", "time_ms", distinct=False)
     folded = running_fold(
         valid.select("partition", "offset", "account", "time_ms"),
         key=["account"], order=["partition", "offset"],
         bucket=offset_bucket("partition", "offset", offset_span),
-        folds={"prior_max": Fold("prior_max", F.col("time_ms"))})
+        folds={"prior_max": Fold("prior_max", F.col("time_ms"))}, distinct=True)
     late = folded.filter(F.col("time_ms") < F.col("prior_max"))
     return late.select(
         "partition", "offset", "account", F.col("time_ms").alias("time"), "prior_max",
@@ -294,7 +298,8 @@ def publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     count, so no task holds a whole output partition.
     """
     out = out_dir or run_dir(spark, "publish_keyed")
-    hist = balance_history(typed_records(spark, tables_dir, "account", "amount", "time_ms", "broker_time"))
+    valid = typed_records(spark, tables_dir, "account", "amount", "time_ms", "broker_time", distinct=False)
+    hist = balance_history(valid, distinct=True)
     placed = hist.select(
         "partition", "offset", "account", "broker_time",
         balance_document(F.col("count"), F.col("balance"), F.col("time")).alias("doc"),

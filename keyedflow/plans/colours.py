@@ -15,7 +15,7 @@ from keyedflow.functions.text import delimited_field, utf8
 from keyedflow.operators.running import Fold, hour_bucket, running_fold
 from keyedflow.operators.tables import latest_by_key
 from keyedflow.session import job
-from keyedflow.sources.logs import read_records
+from keyedflow.sources.logs import read_records, read_table
 
 # The colours the application accepts, as written in its allow-list.
 ALLOWED_COLOURS = ("green", "blue", "red")
@@ -36,8 +36,11 @@ def parse_choices(records: DataFrame, allowed=ALLOWED_COLOURS) -> DataFrame:
 
 
 def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
-    choices = parse_choices(read_records(spark, tables_dir, "colour_choices", "value", "timestamp"))
-    return choices.filter(F.col("reason").isNull()).drop("reason", "line")
+    """Kept choices, copies included: the latest-by-order and distinct-colour
+    steps give the same answer with or without copies, so no de-duplication
+    shuffle is spent on them."""
+    log = read_table(spark, tables_dir, "colour_choices").select("partition", "offset", "value", "timestamp")
+    return parse_choices(log).filter(F.col("reason").isNull()).drop("reason", "line")
 
 
 def current_colours(kept: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def colour_choice_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", F.col("line").alias("value"), "reason")
 
 
-def colour_changelog(kept: DataFrame, bucket_hours: int = 1) -> DataFrame:
+def colour_changelog(kept: DataFrame, bucket_hours: int = 1, distinct: bool = False) -> DataFrame:
     """Every count update: the old colour's decrement (step 0), then the new
     colour's increment (step 1), for each kept line in order.
 
@@ -84,7 +87,7 @@ def colour_changelog(kept: DataFrame, bucket_hours: int = 1) -> DataFrame:
     """
     with_prev = running_fold(kept, key=["user"], order=ORDER,
                              bucket=hour_bucket("timestamp", bucket_hours),
-                             folds={"prev": Fold("prior_last", F.col("colour"))})
+                             folds={"prev": Fold("prior_last", F.col("colour"))}, distinct=distinct)
     base = ["timestamp", "partition", "offset"]
     leave = with_prev.filter(F.col("prev").isNotNull()).select(
         *base, F.lit(0).alias("step"), F.col("prev").alias("colour"), F.lit(-1).alias("delta"))
@@ -100,4 +103,4 @@ def colour_changelog(kept: DataFrame, bucket_hours: int = 1) -> DataFrame:
 @job
 def favourite_colour_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The colour-count update stream with retractions, as a table."""
-    return colour_changelog(_kept(spark, tables_dir))
+    return colour_changelog(_kept(spark, tables_dir), distinct=True)

@@ -56,11 +56,11 @@ def compact_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 @job
 def profile_validity_intervals(spark: SparkSession, tables_dir: str, bucket_hours: int = 24) -> DataFrame:
     """Each profile version with the span it was in force: [valid_from, valid_to)."""
-    recs = read_records(spark, tables_dir, "user_profiles", "key", "value", "timestamp")
-    recs = recs.filter(F.col("key").isNotNull())
+    recs = read_table(spark, tables_dir, "user_profiles").select(
+        "key", "value", "partition", "offset", "timestamp").filter(F.col("key").isNotNull())
     folded = running_fold(recs, key=["key"], order=["timestamp", "offset"],
                           bucket=hour_bucket("timestamp", bucket_hours),
-                          folds={"valid_to": Fold("next", F.col("timestamp"))})
+                          folds={"valid_to": Fold("next", F.col("timestamp"))}, distinct=True)
     return folded.select(utf8("key").alias("user"), "partition", "offset",
                          utf8("value").alias("profile"), F.col("timestamp").alias("valid_from"),
                          "valid_to")
@@ -114,7 +114,8 @@ def purchase_enrichment_inner(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(inner)
 
 
-def enrich_as_of(facts: DataFrame, updates: DataFrame, bucket_hours: int = 24) -> DataFrame:
+def enrich_as_of(facts: DataFrame, updates: DataFrame, bucket_hours: int = 24,
+                 distinct: bool = False) -> DataFrame:
     """Each fact with the table row as it stood at the fact's timestamp.
 
     Facts and table updates are merged into one stream per key ordered by
@@ -131,7 +132,7 @@ def enrich_as_of(facts: DataFrame, updates: DataFrame, bucket_hours: int = 24) -
     merged = u.unionByName(f)
     folded = running_fold(merged, key=["key"], order=["timestamp", "_side", "offset"],
                           bucket=hour_bucket("timestamp", bucket_hours),
-                          folds={"_state": Fold("last", F.col("_update"))})
+                          folds={"_state": Fold("last", F.col("_update"))}, distinct=distinct)
     out = folded.filter(F.col("_side") == 1)
     profile = F.col("_state")["v"]
     matched = profile.isNotNull()
@@ -146,9 +147,11 @@ def purchase_enrichment_as_of(spark: SparkSession, tables_dir: str, out_dir: str
     Writes the left output and, from the same result, the inner output.
     """
     out = out_dir or run_dir(spark, "purchase_enrichment_as_of")
-    updates = read_records(spark, tables_dir, "user_profiles", "key", "value", "timestamp")
-    updates = updates.filter(F.col("key").isNotNull())
-    left = enrich_as_of(purchases(spark, tables_dir), updates)
+    cols = ["key", "value", "partition", "offset", "timestamp"]
+    updates = read_table(spark, tables_dir, "user_profiles").select(*cols).filter(F.col("key").isNotNull())
+    facts = read_table(spark, tables_dir, "user_purchases").select(*cols).filter(
+        F.col("key").isNotNull() & F.col("value").isNotNull())
+    left = enrich_as_of(facts, updates, distinct=True)
     left.write.mode("overwrite").parquet(f"{out}/left")
     stored = spark.read.parquet(f"{out}/left")
     stored.filter("matched").drop("matched").write.mode("overwrite").parquet(f"{out}/inner")

@@ -50,10 +50,10 @@ def word_count_changelog(spark: SparkSession, tables_dir: str, bucket_hours: int
     Occurrences are ordered by (timestamp, partition, offset, position). Hour
     buckets of the timestamp split a frequent word over many tasks.
     """
-    toks = tokens(_lines(spark, tables_dir, "value", "timestamp"))
-    folded = running_fold(toks, key=["word"], order=["timestamp", "partition", "offset", "position"],
+    log = read_table(spark, tables_dir, "text_lines").select("partition", "offset", "value", "timestamp")
+    folded = running_fold(tokens(log), key=["word"], order=["timestamp", "partition", "offset", "position"],
                           bucket=hour_bucket("timestamp", bucket_hours),
-                          folds={"count": Fold("count")})
+                          folds={"count": Fold("count")}, distinct=True)
     return folded.select("partition", "offset", F.col("position").cast("int").alias("position"),
                          "word", "count")
 
