@@ -313,7 +313,7 @@ def publish_keyed(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                                                        "offset", "timestamp")
 
 
-# Reference SQL (DuckDB) for the retry de-duplication: first record per send id.
+# SQL stating the expected result (DuckDB) for the retry de-duplication: first record per send id.
 DEDUPE_RETRIES_SQL = """
 WITH recs AS (
   SELECT DISTINCT partition, "offset",

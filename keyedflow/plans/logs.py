@@ -167,7 +167,7 @@ def keyed_line_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/records")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# SQL stating the expected result (DuckDB, tables as views under their names) for the jobs above
 # whose result plain SQL states exactly. Tests compare the jobs against them.
 
 _ALL_LOG_IDS = " UNION ALL ".join(

@@ -158,7 +158,7 @@ def purchase_enrichment_as_of(spark: SparkSession, tables_dir: str, out_dir: str
     return stored
 
 
-# Reference SQL (DuckDB) for the changelog-to-table jobs above.
+# SQL stating the expected result (DuckDB) for the changelog-to-table jobs above.
 _LAST_PROFILE_SQL = """
 last AS (
   SELECT * FROM (

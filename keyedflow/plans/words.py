@@ -140,7 +140,7 @@ def publish_unkeyed(spark: SparkSession, tables_dir: str, out_dir: str | None =
                                                        "offset", "timestamp")
 
 
-# Reference SQL (DuckDB) for the record dump: plain concatenation, nulls printed as null.
+# SQL stating the expected result (DuckDB) for the record dump: plain concatenation, nulls printed as null.
 RECORD_DUMP_SQL = """
 WITH recs AS (SELECT DISTINCT partition, "offset", key, value FROM text_lines)
 SELECT partition, "offset",
