@@ -20,9 +20,10 @@ from keyedflow.functions.text import utf8
 from keyedflow.functions.time import epoch, format_instant_ms, parse_utc_instant, truncate_ms
 from keyedflow.operators.columns import evaluate_once
 from keyedflow.operators.dedupe import dedupe_by_send_id
+from keyedflow.operators.keyed import aggregate_by_key
 from keyedflow.operators.running import Fold, offset_bucket, running_fold
 from keyedflow.session import job, run_dir
-from keyedflow.sources.logs import distinct_records, envelope, read_table, write_topic
+from keyedflow.sources.logs import distinct_records, envelope, read_table, spread, write_topic
 from keyedflow.sources.tables import committed_versions, merge_by_id
 
 TX_COLUMNS = ["key", "value", "timestamp", "headers"]
@@ -69,7 +70,9 @@ def transactions(log: DataFrame) -> DataFrame:
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bank_transactions").select("topic", "partition", "offset", *TX_COLUMNS)
+    """The transaction log, spread so decoding is parallel even for a one-split table."""
+    return spread(read_table(spark, tables_dir, "bank_transactions").select(
+        "topic", "partition", "offset", *TX_COLUMNS))
 
 
 def typed_records(spark: SparkSession, tables_dir: str, *columns: str, valid: bool | None = True,
@@ -103,10 +106,7 @@ def balance_document(count: Column, balance: Column, time: Column) -> Column:
 def fold_balances(valid: DataFrame) -> DataFrame:
     """Per account: count, balance and latest time. Partial aggregation runs
     map-side, so a hot account costs one row per map task in the shuffle."""
-    agg = valid.groupBy("account").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("balance"),
-        F.max("time_ms").alias("time"))
-    return finish_balances(agg)
+    return finish_balances(aggregate_by_key(valid, "account", "amount", "time_ms"))
 
 
 def finish_balances(agg: DataFrame) -> DataFrame:

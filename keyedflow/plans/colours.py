@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyedflow.functions.text import delimited_field, utf8
-from keyedflow.operators.running import Fold, hour_bucket, running_fold
+from keyedflow.operators.keyed import regroup_count, retraction_changelog
+from keyedflow.operators.running import hour_bucket
 from keyedflow.operators.tables import latest_by_key
 from keyedflow.session import job
 from keyedflow.sources.logs import read_records, read_table
@@ -50,10 +51,7 @@ def current_colours(kept: DataFrame) -> DataFrame:
 
 def count_current(kept: DataFrame) -> DataFrame:
     """Users per current colour; every colour ever kept appears, possibly at 0."""
-    counts = current_colours(kept).groupBy("colour").agg(F.count(F.lit(1)).alias("count"))
-    seen = kept.select("colour").distinct()
-    return (seen.join(counts, "colour", "left")
-            .select("colour", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
+    return regroup_count(current_colours(kept), "colour", seen=kept)
 
 
 @job
@@ -79,25 +77,10 @@ def colour_choice_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def colour_changelog(kept: DataFrame, bucket_hours: int = 1, distinct: bool = False) -> DataFrame:
     """Every count update: the old colour's decrement (step 0), then the new
-    colour's increment (step 1), for each kept line in order.
-
-    Both running steps (previous colour per user, running count per colour) are
-    cut into time buckets, so neither a busy user nor a colour holding a third
-    of all lines runs in a single task.
-    """
-    with_prev = running_fold(kept, key=["user"], order=ORDER,
-                             bucket=hour_bucket("timestamp", bucket_hours),
-                             folds={"prev": Fold("prior_last", F.col("colour"))}, distinct=distinct)
-    base = ["timestamp", "partition", "offset"]
-    leave = with_prev.filter(F.col("prev").isNotNull()).select(
-        *base, F.lit(0).alias("step"), F.col("prev").alias("colour"), F.lit(-1).alias("delta"))
-    join = with_prev.select(*base, F.lit(1).alias("step"), "colour", F.lit(1).alias("delta"))
-    deltas = leave.unionByName(join)
-    counted = running_fold(deltas, key=["colour"], order=base + ["step"],
-                           bucket=hour_bucket("timestamp", bucket_hours),
-                           folds={"count": Fold("sum", F.col("delta"))})
-    return counted.select("partition", "offset", F.col("step").cast("int").alias("step"),
-                          "colour", F.col("count").cast("bigint").alias("count"))
+    colour's increment (step 1), for each kept line in order."""
+    log = retraction_changelog(kept, "user", "colour", ORDER, hour_bucket("timestamp", bucket_hours),
+                               distinct=distinct)
+    return log.select("partition", "offset", F.col("step").cast("int").alias("step"), "colour", "count")
 
 
 @job

@@ -238,14 +238,17 @@ def archive_by_writer(spark: SparkSession, tables_dir: str, out: str) -> dict[in
     """Land valid messages as Avro file sets, one per writer schema, each with
     the fields as written and that writer's schema embedded."""
     msgs, schemas = messages(spark, tables_dir)
-    valid = msgs.filter(F.col("reason").isNull())
+    valid = msgs.filter(F.col("reason").isNull()).persist()
     paths = {}
-    for sid, reg in schemas.items():
-        path = f"{out}/schema_id={sid}"
-        rows = valid.filter(F.col("schema_id") == sid).select(
-            *[F.col("_d")[f.name].cast(spark_type(f.type)).alias(f.name) for f in reg.fields])
-        write_avro(rows, path, reg.text, mode="overwrite")
-        paths[sid] = path
+    try:
+        for sid, reg in schemas.items():
+            path = f"{out}/schema_id={sid}"
+            rows = valid.filter(F.col("schema_id") == sid).select(
+                *[F.col("_d")[f.name].cast(spark_type(f.type)).alias(f.name) for f in reg.fields])
+            write_avro(rows, path, reg.text, mode="overwrite")
+            paths[sid] = path
+    finally:
+        valid.unpersist()
     return paths
 
 

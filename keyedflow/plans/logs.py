@@ -64,9 +64,10 @@ def replay_from_position(spark: SparkSession, tables_dir: str, shift: int = -2)
     """Backfill: per group, every record from its reset position to the log end."""
     starts = reset(_positions(spark, tables_dir), _bounds(spark, tables_dir), shift)
     starts = starts.select("group_id", "topic", "partition", F.col("new_committed").alias("start"))
-    recs = distinct_records(all_logs(spark, tables_dir, "topic", "partition", "offset", "key", "value"),
-                            "key", "value")
-    out = replay_from(recs, starts)
+    recs = all_logs(spark, tables_dir, "topic", "partition", "offset", "key", "value")
+    # The start positions are broadcast, so the range join runs where the logs
+    # are read; only replayed records then cross the de-duplication shuffle.
+    out = replay_from(recs, starts).distinct()
     return out.select("group_id", "topic", "partition", "offset",
                       utf8("key").alias("key"), utf8("value").alias("value"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from keyedflow.functions.text import print_or_null, utf8, words_of
+from keyedflow.operators.keyed import count_by_key
 from keyedflow.operators.running import Fold, hour_bucket, running_fold
 from keyedflow.session import job, run_dir
 from keyedflow.sources.logs import distinct_records, envelope, read_table, write_topic
@@ -28,7 +29,7 @@ def tokens(records: DataFrame) -> DataFrame:
 
 def count_words(toks: DataFrame) -> DataFrame:
     """All-time count per word; map-side combining flattens frequent words."""
-    return toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return count_by_key(toks, key="word", value=None)
 
 
 @job

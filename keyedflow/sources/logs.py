@@ -36,15 +36,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of a folder of Parquet tables (``<name>.parquet``), spread."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    """One table of a folder of Parquet tables (``<name>.parquet``)."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when it has fewer splits than that.
 
-    Large inputs have many splits and are returned unchanged; a small table
-    stored as one row group would otherwise be decoded by a single task.
+    For jobs that decode payloads before their first shuffle. Large inputs
+    have many splits and are returned unchanged; a small table stored as one
+    row group would otherwise be decoded by a single task.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
