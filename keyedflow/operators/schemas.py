@@ -86,3 +86,31 @@ def required_present(target: list[Field]) -> Column:
         if not (isinstance(f.type, list) and "null" in f.type):
             cond = cond & F.col(f.name).isNotNull()
     return cond
+
+
+# JSON value types that satisfy a declared field type.
+_JSON_TYPES = {
+    "string": lambda t, x: t == "STRING",
+    "boolean": lambda t, x: t == "BOOLEAN",
+    "int": lambda t, x: t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    & F.try_variant_get(x, "$", "bigint").between(-(2 ** 31), 2 ** 31 - 1),
+    "long": lambda t, x: t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
+    "float": lambda t, x: t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE") | t.startswith("DECIMAL"),
+    "double": lambda t, x: t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE") | t.startswith("DECIMAL"),
+}
+
+
+def validation_reason(v: Column, record: list[tuple[str, str]]) -> Column:
+    """Why a parsed JSON payload fails a record of required fields, or null.
+
+    ``v`` is the payload as a variant (null when it is not one JSON object);
+    the first failure wins: ``not_json``, then per field in order
+    ``missing:<field>`` or ``wrong_type:<field>`` (JSON null is a wrong type).
+    Extra fields are allowed.
+    """
+    reason = F.when(v.isNull(), F.lit("not_json"))
+    for name, kind in record:
+        x = F.try_variant_get(v, f"$.{name}", "variant")
+        good = _JSON_TYPES[kind](F.schema_of_variant(x), x)
+        reason = reason.when(x.isNull(), F.lit(f"missing:{name}")).when(~good, F.lit(f"wrong_type:{name}"))
+    return reason

@@ -21,6 +21,7 @@ from keyedflow.functions.time import epoch, format_instant_ms, parse_utc_instant
 from keyedflow.operators.columns import evaluate_once
 from keyedflow.operators.dedupe import dedupe_by_send_id
 from keyedflow.operators.keyed import aggregate_by_key
+from keyedflow.operators.schemas import validation_reason
 from keyedflow.operators.running import Fold, offset_bucket, running_fold
 from keyedflow.session import job, run_dir
 from keyedflow.sources.logs import distinct_records, envelope, read_table, spread, write_topic
@@ -28,6 +29,9 @@ from keyedflow.sources.tables import committed_versions, merge_by_id
 
 TX_COLUMNS = ["key", "value", "timestamp", "headers"]
 
+# The declared transaction record: every field required.
+TRANSACTION_RECORD = [("name", "string"), ("amount", "int"), ("time", "string")]
+
 
 def transactions(log: DataFrame) -> DataFrame:
     """Typed view of transaction records, one row per input row.
@@ -98,9 +102,8 @@ def valid_transactions(records: DataFrame) -> DataFrame:
 
 def balance_document(count: Column, balance: Column, time: Column) -> Column:
     """``{"count":n,"balance":b,"time":"t"}``: keys in that order, no spaces."""
-    return F.concat(F.lit('{"count":'), count.cast("string"), F.lit(',"balance":'),
-                    balance.cast("string"), F.lit(',"time":"'), format_instant_ms(time),
-                    F.lit('"}'))
+    return F.to_json(F.struct(count.cast("bigint").alias("count"), balance.cast("bigint").alias("balance"),
+                              format_instant_ms(time).alias("time")))
 
 
 def fold_balances(valid: DataFrame) -> DataFrame:
@@ -201,21 +204,7 @@ def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = _log(spark, tables_dir)
     v = json_object(utf8("value"))
     staged = recs.select("topic", "partition", "offset", v.alias("_v"))
-    checks = []
-    for field, ok in (("name", lambda t: t == "STRING"),
-                      ("amount", None),
-                      ("time", lambda t: t == "STRING")):
-        x = json_field(F.col("_v"), f"$.{field}")
-        t = json_type(x)
-        if ok is None:
-            as_long = F.try_variant_get(x, "$", "bigint")
-            good = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & as_long.between(-(2 ** 31), 2 ** 31 - 1)
-        else:
-            good = ok(t)
-        checks.append((field, x.isNull(), good))
-    reason = F.when(F.col("_v").isNull(), F.lit("not_json"))
-    for field, missing, good in checks:
-        reason = reason.when(missing, F.lit(f"missing:{field}")).when(~good, F.lit(f"wrong_type:{field}"))
+    reason = validation_reason(F.col("_v"), TRANSACTION_RECORD)
     checked = staged.select("topic", "partition", "offset", reason.isNull().alias("valid"), reason.alias("reason"))
     return distinct_records(checked, "valid", "reason").drop("topic")
 

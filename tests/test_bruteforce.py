@@ -147,3 +147,27 @@ def test_post_indexing(spark, tables, scratch):
             docs[ids] = (order, f["value"])
     got = {r["id_str"]: r["document"] for r in posts.post_indexing(spark, data_dir(tables), scratch).collect()}
     assert got == {k: v[1] for k, v in docs.items()}
+
+
+def _validate(value):
+    v = bf.strict_object(bf.text(value))
+    if v is None:
+        return "not_json"
+    for name, ok in (("name", lambda x: isinstance(x, str)),
+                     ("amount", lambda x: isinstance(x, int) and not isinstance(x, bool)
+                      and -(2 ** 31) <= x < 2 ** 31),
+                     ("time", lambda x: isinstance(x, str))):
+        if name not in v:
+            return f"missing:{name}"
+        if not ok(v[name]):
+            return f"wrong_type:{name}"
+    return None
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_validate_transactions(spark, tables):
+    want = {(r["partition"], r["offset"]): _validate(r["value"])
+            for r in bf.records(data_dir(tables), "bank_transactions")}
+    got = {(r["partition"], r["offset"]): r["reason"]
+           for r in bank.validate_transactions(spark, data_dir(tables)).collect()}
+    assert got == want
