@@ -12,7 +12,7 @@ the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from keyedflow.functions.json import json_field, json_has, json_object, json_string, json_type, lenient_long
 from keyedflow.functions.records import header_text
@@ -312,3 +312,20 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY partition, "offset") AS rn FROM recs)
 SELECT partition, "offset", tx_id FROM ranked WHERE tx_id IS NULL OR rn = 1
 """
+
+
+@job
+def account_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and UTC day of the transaction time: the day's count and net
+    amount, and the closing balance (all valid transactions up to that day).
+
+    The day totals are one aggregate (map-side combined, so a hot account is
+    no problem); the closing balance is a running sum over an account's days,
+    a window whose partitions hold one row per active day.
+    """
+    valid = typed_records(spark, tables_dir, "account", "amount", "time")
+    days = valid.groupBy("account", F.to_date("time").alias("day")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("net"))
+    upto = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("account", "day", "count", "net",
+                       F.sum("net").over(upto).cast("bigint").alias("closing_balance"))

@@ -171,3 +171,21 @@ def test_validate_transactions(spark, tables):
     got = {(r["partition"], r["offset"]): r["reason"]
            for r in bank.validate_transactions(spark, data_dir(tables)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_account_daily_balances(spark, tables):
+    per_day: dict = {}
+    for r in bf.records(data_dir(tables), "bank_transactions"):
+        reason, account, amount, t = bf.transaction(r)
+        if reason is None:
+            c, n = per_day.get((account, t.date()), (0, 0))
+            per_day[(account, t.date())] = (c + 1, n + amount)
+    want, running = {}, {}
+    for (account, day) in sorted(per_day):
+        c, n = per_day[(account, day)]
+        running[account] = running.get(account, 0) + n
+        want[(account, day)] = (c, n, running[account])
+    got = {(r["account"], r["day"]): (r["count"], r["net"], r["closing_balance"])
+           for r in bank.account_daily_balances(spark, data_dir(tables)).collect()}
+    assert got == want
