@@ -9,6 +9,7 @@ from keyedflow.functions.records import header_text, record_id
 from keyedflow.functions.text import utf8
 from keyedflow.operators.offsets import lag, partition_bounds, replay_from, reset
 from keyedflow.session import job, run_dir
+from keyedflow.sources.tables import merge_by_id
 from keyedflow.sources.logs import (
     RECORD_ID, all_logs, distinct_records, read_records, read_table,
 )
@@ -111,21 +112,10 @@ def merge_into_clean_log(spark: SparkSession, incoming: DataFrame, clean_dir: st
     """Append to the clean log the records whose id it does not hold yet.
 
     Copies inside ``incoming`` are stored once; records already stored are not
-    added again, so re-running a merge adds nothing. Returns the rows added.
+    added again (an anti-join on the record id), so re-running a merge adds
+    nothing. Returns the rows added.
     """
-    fresh = incoming.dropDuplicates(RECORD_ID)
-    try:
-        stored = spark.read.parquet(clean_dir).select(*RECORD_ID)
-        fresh = fresh.join(stored, RECORD_ID, "left_anti")
-    except Exception as exc:  # first merge: the clean table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    staged = fresh.persist()
-    added = staged.count()
-    if added:
-        staged.write.mode("append").parquet(clean_dir)
-    staged.unpersist()
-    return added
+    return merge_by_id(spark, incoming, clean_dir, RECORD_ID)
 
 
 @job
