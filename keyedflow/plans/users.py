@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from keyedflow.functions.text import utf8
+from keyedflow.operators import keyed
 from keyedflow.operators.running import Fold, hour_bucket, running_fold
 from keyedflow.operators.tables import latest_by_key
 from keyedflow.session import job, run_dir
@@ -84,10 +85,10 @@ def enrich_left(facts: DataFrame, table: DataFrame) -> DataFrame:
     broadcasts it when its measured size is under the threshold and otherwise
     runs a sort-merge join whose skewed partitions (a hot user) it splits.
     """
-    t = table.select(F.col("key").alias("_tkey"), F.col("value").alias("_profile"))
-    joined = facts.join(t, facts["key"] == t["_tkey"], "left")
-    matched = F.col("_tkey").isNotNull()
-    return joined.select("partition", "offset", utf8("key").alias("user"), matched.alias("matched"),
+    t = table.select(F.col("key").alias("_lookup"), F.col("value").alias("_profile"))
+    joined = keyed.enrich_left(facts, t, "key", "_lookup")
+    matched = F.col("matched")
+    return joined.select("partition", "offset", utf8("key").alias("user"), matched,
                          enriched_text(utf8("value"), utf8("_profile"), matched).alias("enriched"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from keyedflow.functions.text import print_or_null, utf8, words_of
-from keyedflow.operators.keyed import count_by_key
+from keyedflow.operators.keyed import count_by_key, flat_map_values
 from keyedflow.operators.running import Fold, hour_bucket, running_fold
 from keyedflow.session import job, run_dir
 from keyedflow.sources.logs import distinct_records, envelope, read_table, write_topic
@@ -24,7 +24,8 @@ def tokens(records: DataFrame) -> DataFrame:
     """One row per token: partition, offset, timestamp, key, position, word."""
     rows = records.filter(F.col("value").isNotNull())
     cols = [c for c in ("partition", "offset", "timestamp", "key") if c in rows.columns]
-    return rows.select(*cols, F.posexplode(words_of(F.col("value"))).alias("position", "word"))
+    lines = rows.select(*cols, words_of(F.col("value")).alias("_words"))
+    return flat_map_values(lines, F.col("_words"), value="word").drop("_words")
 
 
 def count_words(toks: DataFrame) -> DataFrame:
