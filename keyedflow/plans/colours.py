@@ -87,3 +87,18 @@ def colour_changelog(kept: DataFrame, bucket_hours: int = 1, distinct: bool = Fa
 def favourite_colour_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The colour-count update stream with retractions, as a table."""
     return colour_changelog(_kept(spark, tables_dir), distinct=True)
+
+
+# SQL stating the expected result (DuckDB): lines the colour count drops. Only
+# the allow-list test lower-cases, and no simple/full case-mapping difference
+# can turn a colour into one of the allowed ASCII names.
+COLOUR_CHOICE_REJECTS_SQL = """
+WITH recs AS (SELECT DISTINCT partition, "offset", decode(value) AS line FROM colour_choices)
+SELECT partition, "offset", line AS value,
+       CASE WHEN line IS NULL THEN 'null_value'
+            WHEN strpos(line, ',') = 0 THEN 'no_comma'
+            ELSE 'colour_not_allowed' END AS reason
+FROM recs
+WHERE line IS NULL OR strpos(line, ',') = 0
+   OR lower(split_part(line, ',', 2)) NOT IN ('green', 'blue', 'red')
+"""
