@@ -207,3 +207,15 @@ def test_log_positions(spark, scratch):
     assert earliest == {0: 0, 1: 7}
     replay = sorted(r["offset"] for r in logs.replay_from_position(spark, scratch).collect())
     assert replay == list(range(18, 25))
+
+
+def test_routes_with_and_without_deletes(spark, scratch):
+    values = ['{"id_str":"1","text":"a"}', '{"delete":{"status":{"id_str":"1"}}}', '{bad', None]
+    write_log(spark, scratch, "posts", "twitter_tweets", [{"value": v} for v in values])
+    off = {r["offset"]: r["route"] for r in posts.route_status_deletes(spark, scratch, f"{scratch}/a").collect()}
+    assert off == {0: "twitter_status_connect"}
+    on = {r["offset"]: r["route"] for r in
+          posts.route_status_deletes(spark, scratch, f"{scratch}/b", process_deletes=True).collect()}
+    assert on == {0: "twitter_status_connect", 1: "twitter_deletes_connect"}
+    kept = {r["id_str"] for r in posts.post_index_with_deletes(spark, scratch, f"{scratch}/c").collect()}
+    assert kept == set()
