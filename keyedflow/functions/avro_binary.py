@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import functions as F, types as T
 
 # The codec runs in Python workers; shipping this module's code with the UDF
 # means executors need no installed copy of the package.
@@ -66,10 +66,6 @@ def spark_type(avro_type) -> T.DataType:
     return _PRIMITIVE_SPARK[avro_type]
 
 
-def nullable(avro_type) -> bool:
-    return isinstance(avro_type, list) and "null" in avro_type
-
-
 class _Short(Exception):
     pass
 
@@ -226,7 +222,3 @@ def _missing(v) -> bool:
         return v is None or bool(pd.isna(v))
     except (TypeError, ValueError):
         return False
-
-
-def encode_column(fields: list[Field], struct_col: Column) -> Column:
-    return encoder(fields)(struct_col)
