@@ -3,6 +3,8 @@ positions, replays, record ids, key spread, clean merges and keyed ingest."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyedflow.functions.records import header_text, record_id
@@ -143,12 +145,12 @@ def keyed_line_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or run_dir(spark, "keyed_line_ingest")
     recs = read_records(spark, tables_dir, table, "value", "timestamp")
     text = utf8("value")
-    at = F.instr(text, sep)
+    has_sep = F.instr(text, sep) > 0
+    parts = F.split(text, re.escape(sep), 2)
     parsed = recs.select(
         "partition", "offset", "timestamp", text.alias("line"),
-        F.when(at > 0, F.substring(text, F.lit(1), at - 1)).alias("key"),
-        F.when(at > 0, F.expr(f"substr(cast(value as string), instr(cast(value as string), '{sep}') + 1)"))
-        .alias("value"))
+        F.when(has_sep, F.get(parts, 0)).alias("key"),
+        F.when(has_sep, F.get(parts, 1)).alias("value"))
     parsed.filter(F.col("key").isNull()).select(
         "partition", "offset", "line",
         F.when(F.col("line").isNull(), "null_value").otherwise("no_separator").alias("reason")
