@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyedflow.functions.text import delimited_field, utf8
 from keyedflow.operators.keyed import regroup_count, retraction_changelog
-from keyedflow.operators.running import hour_bucket
+from keyedflow.operators.running import Fold, hour_bucket, running_fold
 from keyedflow.operators.tables import latest_by_key
 from keyedflow.session import job
 from keyedflow.sources.logs import read_records, read_table
@@ -102,3 +102,20 @@ FROM recs
 WHERE line IS NULL OR strpos(line, ',') = 0
    OR lower(split_part(line, ',', 2)) NOT IN ('green', 'blue', 'red')
 """
+
+
+@job
+def colour_changes_per_user(spark: SparkSession, tables_dir: str, bucket_hours: int = 1) -> DataFrame:
+    """Per user: kept choices, how many of them changed the colour, and the
+    current colour. A repeated choice of the same colour is not a change.
+
+    The previous choice per user comes from the bucketed running fold, then a
+    plain aggregate per user (map-side combined) counts.
+    """
+    kept = _kept(spark, tables_dir)
+    with_prev = running_fold(kept, key=["user"], order=ORDER, bucket=hour_bucket("timestamp", bucket_hours),
+                             folds={"prev": Fold("prior_last", F.col("colour"))}, distinct=True)
+    changed = (F.col("prev").isNotNull() & (F.col("prev") != F.col("colour"))).cast("int")
+    return with_prev.groupBy("user").agg(
+        F.count(F.lit(1)).alias("choices"), F.sum(changed).cast("bigint").alias("changes"),
+        F.max_by("colour", F.struct(*ORDER)).alias("colour"))

@@ -189,3 +189,14 @@ def test_account_daily_balances(spark, tables):
     got = {(r["account"], r["day"]): (r["count"], r["net"], r["closing_balance"])
            for r in bank.account_daily_balances(spark, data_dir(tables)).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_colour_changes_per_user(spark, tables):
+    want = {}
+    for ts, p, o, user, colour in bf.kept_choices(data_dir(tables)):
+        n, c, prev = want.get(user, (0, 0, None))
+        want[user] = (n + 1, c + (1 if prev is not None and prev != colour else 0), colour)
+    got = {r["user"]: (r["choices"], r["changes"], r["colour"])
+           for r in colours.colour_changes_per_user(spark, data_dir(tables)).collect()}
+    assert got == want
