@@ -33,13 +33,15 @@ TX_COLUMNS = ["key", "value", "timestamp", "headers"]
 TRANSACTION_RECORD = [("name", "string"), ("amount", "int"), ("time", "string")]
 
 
-def transactions(log: DataFrame) -> DataFrame:
+def transactions(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed view of transaction records, one row per input row.
 
     Columns: topic, partition, offset, broker_time, account, name, amount, time
     (microseconds), time_ms, tx_id, ``reason`` (null for a valid transaction,
     otherwise the first failing check: null_key, null_value, bad_json,
     no_amount, bad_time) and, for rejects only, key_text and value_text.
+    With ``keep``, only those columns (besides the id and reason) are
+    computed, so a job does not extract fields it never uses.
 
     Rows stay narrow: the payload text is kept only where a reject needs it,
     so parsing before the de-duplication shuffle also shrinks that shuffle.
@@ -66,11 +68,14 @@ def transactions(log: DataFrame) -> DataFrame:
               .when(~F.col("_has_amount"), "no_amount")
               .when(F.col("time").isNull(), "bad_time"))
     rejected = reason.isNotNull()
-    return evaluate_once(typed.select(
+    out = typed.select(
         "topic", "partition", "offset", "broker_time", F.col("key_text").alias("account"), "name",
         "amount", "time", truncate_ms(F.col("time")).alias("time_ms"), "tx_id", reason.alias("reason"),
         F.when(rejected, F.col("key_text")).alias("key_text"),
-        F.when(rejected, F.col("value_text")).alias("value_text")))
+        F.when(rejected, F.col("value_text")).alias("value_text"))
+    if keep is not None:
+        out = out.select(*dict.fromkeys(["topic", "partition", "offset", *keep, "reason"]))
+    return evaluate_once(out)
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +92,7 @@ def typed_records(spark: SparkSession, tables_dir: str, *columns: str, valid: bo
     the de-duplication shuffle; copies decode to identical rows. With
     ``distinct=False`` the caller drops copies itself (inside a later shuffle).
     """
-    t = transactions(_log(spark, tables_dir))
+    t = transactions(_log(spark, tables_dir), keep=list(columns))
     if valid is True:
         t = t.filter(F.col("reason").isNull())
     elif valid is False:
