@@ -121,8 +121,12 @@ def _links_within(percent: int):
 
 
 def _compared(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between members (doc_id, component, block) of one block, stored."""
-    held = members.join(texts, "doc_id").groupBy("block").applyInPandas(_links_within(percent), "a long, b long")
+    """Links (a, b) between members (doc_id, component, block) of one block, stored.
+
+    Members grow with the documents, so their texts are always found by a shuffle.
+    """
+    held = (members.join(texts.hint("merge"), "doc_id").groupBy("block")
+            .applyInPandas(_links_within(percent), "a long, b long"))
     return corpus.stored(held, "near")
 
 

@@ -253,7 +253,7 @@ def test_toxicity_learns_misspelt_words(spark):
     for i in range(400):
         words = plain()
         if i % 4 == 0:
-            words[rng.randrange(40)] = rng.choice(["zwoxelhead", "zwoxelface", "zwoxels"])
+            words[rng.randrange(40)] = "zwoxel" + rng.choice(["head", "face", "s", "y", "ling", "", "dom", "ed"])
         docs.append((i, " ".join(words)))
         labels.append((i, int(i % 4 == 0)))
     model = toxicity.fit(spark.createDataFrame(docs, "doc_id long, text string"),
