@@ -4,7 +4,7 @@ Schema-tagged messages carry a bare Avro body (no file header). Spark decodes
 those with ``from_avro`` when the spark-avro package is loaded; without it, this
 module does the same for the flat records the message topics use (fields of
 null, boolean, int, long, float, double, bytes, string, and unions of those).
-It runs inside ``pandas_udf`` batches, so Spark still partitions the work.
+It runs inside ``arrow_udf`` batches, so Spark still partitions the work.
 
 A body is valid only if it decodes completely as one record of the writer
 schema with no bytes left over.
@@ -17,7 +17,7 @@ import struct
 import sys
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F, types as T
 
@@ -183,42 +183,38 @@ def decoded_struct_type(writers: dict[int, list[Field]]) -> T.StructType:
                         + [T.StructField(n, t) for n, t in seen.items()])
 
 
+_PRIMITIVE_ARROW = {
+    "boolean": pa.bool_(), "int": pa.int32(), "long": pa.int64(), "float": pa.float32(),
+    "double": pa.float64(), "binary": pa.binary(), "string": pa.string(), "integer": pa.int32(),
+}
+
+
 def decoder(writers: dict[int, list[Field]]):
-    """A pandas UDF (schema_id, body) -> struct of decoded fields and ``_ok``."""
+    """An Arrow UDF (schema_id, body) -> struct of decoded fields and ``_ok``.
+
+    Arrow arrays keep a NaN apart from a missing value.
+    """
     out_type = decoded_struct_type(writers)
-    names = [f.name for f in out_type.fields if f.name != "_ok"]
-
-    @F.pandas_udf(out_type)
-    def decode(schema_id: pd.Series, body: pd.Series) -> pd.DataFrame:
-        cols = {n: [] for n in names}
-        ok = []
-        for sid, buf in zip(schema_id, body):
-            fields = writers.get(int(sid)) if sid is not None and not pd.isna(sid) else None
-            rec = decode_body(buf, fields) if fields is not None and buf is not None else None
-            ok.append(rec is not None)
-            for n in names:
-                cols[n].append(None if rec is None else rec.get(n))
-        frame = {"_ok": ok}
-        frame.update(cols)
-        return pd.DataFrame(frame)
+    arrow_type = pa.struct([(f.name, _PRIMITIVE_ARROW[{"bigint": "long"}.get(f.dataType.typeName(), f.dataType.typeName())])
+                            for f in out_type.fields])
+
+    @F.arrow_udf(out_type)
+    def decode(schema_id: pa.Array, body: pa.Array) -> pa.Array:
+        rows = []
+        for sid, buf in zip(schema_id.to_pylist(), body.to_pylist()):
+            known = sid in writers and buf is not None
+            record = decode_body(buf, writers[sid]) if known else None
+            rows.append({"_ok": record is not None, **(record or {})})
+        return pa.array(rows, arrow_type)
 
     return decode
 
 
 def encoder(fields: list[Field]):
-    """A pandas UDF struct-of-fields -> Avro body (binary)."""
+    """An Arrow UDF struct-of-fields -> Avro body (binary)."""
 
-    @F.pandas_udf(T.BinaryType())
-    def encode(rows: pd.DataFrame) -> pd.Series:
-        recs = rows.to_dict("records")
-        return pd.Series([encode_body({k: (None if _missing(v) else v) for k, v in r.items()}, fields)
-                          for r in recs])
+    @F.arrow_udf(T.BinaryType())
+    def encode(rows: pa.Array) -> pa.Array:
+        return pa.array([encode_body(row, fields) for row in rows.to_pylist()], pa.binary())
 
     return encode
-
-
-def _missing(v) -> bool:
-    try:
-        return v is None or bool(pd.isna(v))
-    except (TypeError, ValueError):
-        return False

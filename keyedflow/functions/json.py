@@ -9,18 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+_END = "#end of text"
 _NUMERIC_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
 
 def json_object(text: Column) -> Column:
     """The payload as a variant when it is one JSON object, else null.
 
-    ``try_parse_json`` stops after the first value, so the text must also start
-    with ``{`` and end with ``}`` (JSON white space aside); truncated or
-    unparsable text and other JSON values give null.
+    ``try_parse_json`` stops after the first value, so the text is parsed as the
+    first element of an array that a marker ends: anything after the object breaks
+    the array or comes between the two. Truncated or unparsable text and other JSON
+    values give null.
     """
-    framed = text.rlike(r"\A[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*\z")
-    return F.when(framed, F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(text.rlike(r"\A[ \t\n\r]*\{") & alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_field(v: Column, path: str) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, functions as F
 
 
 def utf8(col: Column | str) -> Column:
-    """Binary payload as text. A cast keeps every byte (no validation pass)."""
+    """Binary payload decoded as UTF-8; what isn't valid becomes U+FFFD."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast("string")
+    return F.make_valid_utf8(c.cast("string"))
 
 
 def split_words(text: Column) -> Column:

@@ -85,14 +85,16 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_records(spark: SparkSession, tables_dir: str, *columns: str, valid: bool | None = True,
-                  distinct: bool = True) -> DataFrame:
+                  distinct: bool = True, where: Column | None = None) -> DataFrame:
     """Typed transactions with ``columns`` (valid ones, rejects, or all).
 
     Records are decoded where they are read and only the typed columns cross
     the de-duplication shuffle; copies decode to identical rows. With
     ``distinct=False`` the caller drops copies itself (inside a later shuffle).
+    ``where`` chooses records by log columns before any payload is parsed.
     """
-    t = transactions(_log(spark, tables_dir), keep=list(columns))
+    log = _log(spark, tables_dir)
+    t = transactions(log if where is None else log.filter(where), keep=list(columns))
     if valid is True:
         t = t.filter(F.col("reason").isNull())
     elif valid is False:
@@ -275,10 +277,10 @@ def bank_balance_incremental(spark: SparkSession, tables_dir: str, store_dir: st
                              cutoff: str = "2026-06-16 00:00:00") -> DataFrame:
     """Balances kept up to date by merging slices: before ``cutoff``, then the rest."""
     store = store_dir or f"{run_dir(spark, 'bank_balance_incremental')}/balances"
-    valid = typed_records(spark, tables_dir, "account", "amount", "time_ms", "broker_time")
     cut = F.lit(cutoff).cast("timestamp")
-    merge_balance_slice(spark, store, valid.filter(F.col("broker_time") < cut), "before-" + cutoff[:10])
-    merge_balance_slice(spark, store, valid.filter(F.col("broker_time") >= cut), "from-" + cutoff[:10])
+    for when, name in ((F.col("timestamp") < cut, "before"), (F.col("timestamp") >= cut, "from")):
+        valid = typed_records(spark, tables_dir, "account", "amount", "time_ms", where=when)
+        merge_balance_slice(spark, store, valid, f"{name}-{cutoff[:10]}")
     return read_balances(spark, store)
 
 

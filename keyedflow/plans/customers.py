@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from keyedflow.functions.avro_binary import Field, decoder, encoder, spark_type
 from keyedflow.functions.records import magic_ok, schema_id_of, schema_tag
+from keyedflow.operators.columns import evaluate_once
 from keyedflow.operators.schemas import conform, required_present, resolve_versions
 from keyedflow.session import job, run_dir
 from keyedflow.sources.avro_files import deflate_level, derive_schema, read_avro, write_avro
@@ -28,7 +29,6 @@ from keyedflow.sources.registry import by_id, load_subject
 SUBJECT = "customer-avro-value"
 V1_ID = 41
 V2_ID = 42
-MAX_ENVELOPE_SCHEMAS = 100
 
 
 def _writers(spark: SparkSession, tables_dir: str, subject: str = SUBJECT) -> dict:
@@ -48,7 +48,7 @@ def decode_messages(records: DataFrame, writers: dict[int, list[Field]]) -> Data
               .when(~F.col("_magic"), "bad_magic")
               .when(~F.coalesce(F.col("_known"), F.lit(False)), "unknown_schema")
               .when(~F.col("_d")["_ok"], "bad_body"))
-    return decoded.select("partition", "offset", "schema_id", reason.alias("reason"), "_d")
+    return evaluate_once(decoded.select("partition", "offset", "schema_id", reason.alias("reason"), "_d"))
 
 
 def messages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
@@ -166,33 +166,28 @@ def json_envelope_export(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(export_envelopes(spark, tables_dir, out))
 
 
-def load_envelopes(envelopes: DataFrame, max_schemas: int = MAX_ENVELOPE_SCHEMAS) -> DataFrame:
+def load_envelopes(envelopes: DataFrame) -> DataFrame:
     """Typed rows from envelopes, using the types their schema member declares.
 
-    The distinct schema members are planning metadata (bounded by
-    ``max_schemas``); each becomes a Spark struct type for ``from_json``.
+    Only the distinct field names and types come to the driver; they become the
+    columns. A payload is parsed once and each field is read as its own row's type.
     """
-    schema_text = F.get_json_object(F.col("json"), "$.schema")
-    distinct = envelopes.select(schema_text.alias("s")).distinct().limit(max_schemas + 1).collect()
-    if len(distinct) > max_schemas:
-        raise ValueError(f"more than {max_schemas} distinct envelope schemas")
-    types = []
-    for row in distinct:
-        doc = json.loads(row["s"])
-        types.append((row["s"], T.StructType([
-            T.StructField(f["field"], _ENVELOPE_SPARK[f["type"]], bool(f.get("optional", True)))
-            for f in doc["fields"]])))
-    names = list(dict.fromkeys(f.name for _, st in types for f in st.fields))
-    payload = F.get_json_object(F.col("json"), "$.payload")
-    cols = []
-    for n in names:
-        expr = None
-        for text, st in types:
-            if n in st.fieldNames():
-                v = F.from_json(payload, st)[n]
-                expr = F.when(schema_text == text, v) if expr is None else expr.when(schema_text == text, v)
-        cols.append(expr.alias(n))
-    return envelopes.select("partition", "offset", *cols)
+    declared = F.from_json(F.get_json_object("json", "$.schema.fields"), "array<struct<field:string,type:string>>")
+    rows = evaluate_once(envelopes.select(
+        "partition", "offset", F.try_parse_json("json").alias("_v"), F.map_from_entries(declared).alias("_types")))
+    types: dict[str, list[str]] = {}
+    for row in rows.select(F.explode("_types").alias("field", "type")).distinct().orderBy("field", "type").collect():
+        types.setdefault(row["field"], []).append(row["type"])
+
+    def value(name: str, kind: str):
+        path, target = f"$.payload['{name}']", _ENVELOPE_SPARK[kind].simpleString()
+        if kind == "bytes":
+            return F.unbase64(F.try_variant_get("_v", path, "string"))
+        return F.try_variant_get("_v", path, target)
+
+    return rows.select("partition", "offset", *(
+        F.coalesce(*(F.when(F.col("_types")[name] == kind, value(name, kind)) for kind in kinds)).alias(name)
+        for name, kinds in types.items()))
 
 
 @job
@@ -301,17 +296,19 @@ def compatibility(registry: DataFrame) -> DataFrame:
                        F.col("type").alias("r_type"), "has_default")
     wf = fields.select("subject", F.col("version").alias("writer_version"), "name",
                        F.col("type").alias("w_type"))
-    checks = pairs.join(rf, ["subject", "reader_version"]).join(
+    checks = pairs.join(rf, ["subject", "reader_version"], "left").join(
         wf, ["subject", "writer_version", "name"], "left")
     promos = F.array(*[F.lit(p) for p in _PROMOTION_PAIRS])
-    branches = F.when(F.col("r_type").startswith("["), F.from_json("r_type", "array<string>")) \
-        .otherwise(F.array(F.col("r_type")))
-    accepts = F.exists(branches, lambda b: (b == F.col("w_type"))
-                       | F.array_contains(promos, F.concat(F.col("w_type"), F.lit(">"), b)))
-    ok = F.when(F.col("w_type").isNull(), F.col("has_default")) \
-        .otherwise((F.col("w_type") == F.col("r_type")) | accepts)
+
+    def branches(name: str):
+        return F.when(F.col(name).startswith("["), F.from_json(name, "array<string>")).otherwise(F.array(F.col(name)))
+
+    # Every type the writer may have used must be one the reader takes, in any order.
+    accepts = F.forall(branches("w_type"), lambda w: F.exists(branches("r_type"), lambda r: (
+        (r == w) | F.array_contains(promos, F.concat(w, F.lit(">"), r)))))
+    ok = F.when(F.col("w_type").isNull(), F.col("has_default")).otherwise(accepts)
     return checks.groupBy("subject", "reader_version", "writer_version").agg(
-        F.bool_and(ok).alias("compatible"))
+        F.coalesce(F.bool_and(ok), F.lit(True)).alias("compatible"))
 
 
 @job

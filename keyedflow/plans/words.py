@@ -82,7 +82,8 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     well inside 2%.
     """
     log = read_table(spark, tables_dir, "text_lines").select("key", "value")
-    toks = tokens(log).select(utf8("key").alias("feed"), "word")
+    # A line without words keeps its key in the result; its null word isn't counted.
+    toks = log.select(utf8("key").alias("feed"), F.explode_outer(words_of(F.col("value"))).alias("word"))
     sketches = toks.rollup("feed").agg(F.approx_count_distinct("word", rsd).alias("n"),
                                        F.grouping("feed").alias("g"))
     return sketches.select(F.when(F.col("g") == 1, "all").otherwise("key").alias("scope"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,8 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of job ``name``."""
     path = f"{checkpoint_root(spark)}/keyedflow/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 

@@ -2,8 +2,7 @@
 
 Schemas are metadata that the plan needs before any row is read (to decide how
 each writer version resolves to the reader version), so they are read to the
-driver. The read is bounded: a registry larger than ``max_schemas`` is refused
-rather than pulled whole.
+driver, those of one subject at a time.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.sql import SparkSession, functions as F
 from keyedflow.functions.avro_binary import Field, parse_record_schema
 from keyedflow.sources.logs import read_table
 
-MAX_SCHEMAS = 10_000
-
 
 @dataclass(frozen=True)
 class Registered:
@@ -28,15 +25,11 @@ class Registered:
     fields: tuple[Field, ...]
 
 
-def load_subject(spark: SparkSession, tables_dir: str, subject: str,
-                 max_schemas: int = MAX_SCHEMAS) -> dict[int, Registered]:
+def load_subject(spark: SparkSession, tables_dir: str, subject: str) -> dict[int, Registered]:
     """Schemas of one subject, keyed by schema id."""
     rows = (read_table(spark, tables_dir, "schema_registry")
             .filter(F.col("subject") == subject)
-            .select("schema_id", "subject", "version", "schema")
-            .limit(max_schemas + 1).collect())
-    if len(rows) > max_schemas:
-        raise ValueError(f"subject {subject} has more than {max_schemas} schemas")
+            .select("schema_id", "subject", "version", "schema").collect())
     out = {}
     for r in rows:
         name, fields = parse_record_schema(r["schema"])

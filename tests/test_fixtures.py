@@ -1,12 +1,12 @@
 """Small hand-built logs with known answers: tokens, retraction, balances,
-as-of lookups, lenient post fields, Avro bodies and log positions.
-
-All records here are made up for the tests.
-"""
+as-of lookups, lenient post fields, Avro bodies and log positions."""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import math
+import struct
 
 from pyspark.sql import functions as F
 
@@ -42,16 +42,17 @@ def test_split_words_matches_string_split(spark):
     assert got == cases
 
 
-def test_word_count_updates(spark, scratch):
+def test_word_counts_follow_time_order(spark, scratch):
+    """A later offset with an earlier time counts first; empty tokens are words, tabs are not blanks."""
+    late, early = T0 + dt.timedelta(hours=3), T0
     write_log(spark, scratch, "text_lines", "word-count-input",
-              [{"value": "testing Kafka Streams"}, {"value": "testing Kafka again"},
-               {"value": "KAFKA kafka Kafka"}, {"value": None}])
+              [{"value": "Ebb  ebb", "timestamp": late}, {"value": "flow\tebb EBB ", "timestamp": early},
+               {"value": "   ", "timestamp": late}, {"value": None}, {"value": "", "timestamp": late}])
     log = words.word_count_changelog(spark, scratch).orderBy("offset", "position").collect()
-    assert [(r["word"], r["count"]) for r in log] == [
-        ("testing", 1), ("kafka", 1), ("streams", 1), ("testing", 2), ("kafka", 2), ("again", 1),
-        ("kafka", 3), ("kafka", 4), ("kafka", 5)]
+    assert [(r["offset"], r["word"], r["count"]) for r in log] == [
+        (0, "ebb", 2), (0, "", 1), (0, "ebb", 3), (1, "flow\tebb", 1), (1, "ebb", 1), (4, "", 2)]
     final = {r["word"]: r["count"] for r in words.word_count(spark, scratch).collect()}
-    assert final == {"testing": 2, "kafka": 5, "streams": 1, "again": 1}
+    assert final == {"ebb": 3, "": 2, "flow\tebb": 1}
 
 
 def test_favourite_colour_retraction(spark, scratch):
@@ -148,43 +149,80 @@ V2_TEXT = ('{"type":"record","name":"Customer","fields":[{"name":"first_name","t
            '{"name":"email","type":"string","default":"missing@example.com"}]}')
 
 
-def test_avro_bodies_decode_and_round_trip():
-    _, v1 = parse_record_schema(V1_TEXT)
-    _, v2 = parse_record_schema(V2_TEXT)
-    b1 = bytes.fromhex("084a6f686e06446f6534008039433333ab4200")
-    b2 = bytes.fromhex("084a6f686e06446f6536000020430000b4420212313233333231313233186a6f686e40646f652e636f6d")
-    r1 = decode_body(b1, v1)
-    assert (r1["first_name"], r1["last_name"], r1["age"], r1["height"], r1["automated_email"]) == \
-        ("John", "Doe", 26, 185.5, False)
-    assert abs(r1["weight"] - 85.6) < 1e-5
-    r2 = decode_body(b2, v2)
-    assert (r2["age"], r2["phone_number"], r2["email"]) == (27, "123321123", "john@doe.com")
-    assert encode_body(r1, v1) == b1 and encode_body(r2, v2) == b2
-    assert decode_body(b1[:-1], v1) is None and decode_body(b1 + b"\x00", v1) is None
-
-
-def test_versioned_messages_resolve_both_ways(spark, scratch):
+def test_avro_body_bytes():
+    """Zigzag integers, length-prefixed text, little-endian floats and union branches, written out by hand."""
     _, v1 = parse_record_schema(V1_TEXT)
     _, v2 = parse_record_schema(V2_TEXT)
-    m1 = b"\x00\x00\x00\x00\x29" + encode_body({"first_name": "John", "last_name": "Doe", "age": 34, "height": 178.0,
-                                                 "weight": 75.0, "automated_email": False}, v1)
-    m2 = b"\x00\x00\x00\x00\x2a" + encode_body({"first_name": "Mark", "last_name": "Simpson", "age": 25,
-                                                 "height": 160.0, "weight": 65.0, "phone_number": "555",
-                                                 "email": "m@s.test"}, v2)
-    bad = [None, b"\x01" + m1[1:], b"\x00\x00\x00\x00\x4d" + m1[5:], m1[:-2]]
-    write_log(spark, scratch, "customer_messages", "customer-avro", [{"value": v} for v in [m1, m2] + bad])
-    spark.createDataFrame([(41, "customer-avro-value", 1, V1_TEXT), (42, "customer-avro-value", 2, V2_TEXT)],
+    start = b"\x04\xc3\xa9" + b"\x00" + b"\x01"  # "é", an empty last name, age -1
+    floats = struct.pack("<f", 0.5) + struct.pack("<f", float("inf"))
+    one, two = start + floats + b"\x01", start + floats + b"\x00" + b"\x02@"
+    got = decode_body(one, v1)
+    assert got == {"first_name": "é", "last_name": "", "age": -1, "height": 0.5, "weight": float("inf"),
+                   "automated_email": True}
+    assert decode_body(two, v2)["phone_number"] is None and decode_body(two, v2)["email"] == "@"
+    assert encode_body(got, v1) == one and encode_body(decode_body(two, v2), v2) == two
+    for wrong in (one[:-1], one + b"\x00", start + floats + b"\x02", b"\x7f" + one[1:], b""):
+        assert decode_body(wrong, v1) is None
+
+
+def customer_tables(spark, folder, values, schemas=((41, 1, V1_TEXT), (42, 2, V2_TEXT))):
+    write_log(spark, folder, "customer_messages", "customer-avro", [{"value": v} for v in values])
+    spark.createDataFrame([(i, "customer-avro-value", n, text) for i, n, text in schemas],
                           "schema_id int, subject string, version int, schema string") \
-        .write.mode("overwrite").parquet(f"{scratch}/schema_registry.parquet")
-    as2 = {r["offset"]: (r["phone_number"], r["email"]) for r in customers.versioned_customers_v2(spark, scratch).collect()}
-    assert as2 == {0: (None, "missing@example.com"), 1: ("555", "m@s.test")}
+        .write.mode("overwrite").parquet(f"{folder}/schema_registry.parquet")
+
+
+def customer_message(schema_id, **changes):
+    row = {"first_name": "Ada", "last_name": "", "age": 0, "height": float("nan"), "weight": 1.5,
+           "automated_email": False, "phone_number": None, "email": "a@b.test", **changes}
+    _, fields = parse_record_schema({41: V1_TEXT, 42: V2_TEXT}[schema_id])
+    return b"\x00" + schema_id.to_bytes(4, "big") + encode_body(row, fields)
+
+
+def test_versioned_messages_keep_nan_apart_from_null(spark, scratch):
+    one, two = customer_message(41), customer_message(42, phone_number="1", height=2.0)
+    bad = [None, b"", b"\x02" + one[1:], b"\x00\x00\x00\x00\x07" + one[5:], two + b"\x00"]
+    customer_tables(spark, scratch, [one, two] + bad)
+    as2 = {r["offset"]: r for r in customers.versioned_customers_v2(spark, scratch).collect()}
+    assert sorted(as2) == [0, 1] and math.isnan(as2[0]["height"]) and as2[1]["height"] == 2.0
+    assert (as2[0]["email"], as2[0]["phone_number"]) == ("missing@example.com", None)
     as1 = {r["offset"]: r["automated_email"] for r in customers.versioned_customers_v1(spark, scratch).collect()}
     assert as1 == {0: False, 1: True}
-    rej = {r["offset"]: r["reason"] for r in customers.customer_message_rejects(spark, scratch, f"{scratch}/r").collect()}
-    assert rej == {2: "null_value", 3: "bad_magic", 4: "unknown_schema", 5: "bad_body"}
-    compat = {(r["reader_version"], r["writer_version"]): r["compatible"]
-              for r in customers.schema_compatibility(spark, scratch).collect()}
-    assert compat == {(1, 2): True, (2, 1): True}
+    published = {r["offset"]: bytes(r["value"]) for r in customers.publish_versioned(spark, scratch, f"{scratch}/p").collect()}
+    assert published == {0: customer_message(42, email="missing@example.com"), 1: two}
+    rejected = {r["offset"] for r in customers.customer_message_rejects(spark, scratch, f"{scratch}/r").collect()}
+    assert rejected == {2, 3, 4, 5, 6}
+
+
+def test_messages_are_decoded_once(spark, scratch):
+    customer_tables(spark, scratch, [customer_message(41)])
+    plan = customers.versioned_customers_v2(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_conformed_rows_and_envelopes(spark, scratch):
+    customer_tables(spark, scratch, [customer_message(41, height=1.25), customer_message(42, height=3.0, phone_number="9")])
+    shaped = {r["offset"]: (r["email"], r["phone_number"], r["height"]) for r in
+              customers.conform_to_schema(spark, scratch).collect()}
+    assert shaped == {0: ("missing@example.com", None, 1.25), 1: ("missing@example.com", None, 3.0)}
+    texts = {r["offset"]: json.loads(r["json"]) for r in customers.json_envelope_export(spark, scratch, f"{scratch}/e").collect()}
+    assert texts[1]["payload"] == {"first_name": "Ada", "last_name": "", "age": 0, "height": 3.0, "weight": 1.5,
+                                   "phone_number": "9", "email": "a@b.test"}
+    assert {f["field"]: (f["type"], f["optional"]) for f in texts[0]["schema"]["fields"]}["phone_number"] == ("string", True)
+    loaded = {r["offset"]: (r["age"], r["height"], r["phone_number"]) for r in
+              customers.json_envelope_load(spark, scratch, f"{scratch}/l").collect()}
+    assert loaded == {0: (0, 1.25, None), 1: (0, 3.0, "9")}
+
+
+def test_schema_compatibility_of_unions_and_empty_records(spark, scratch):
+    record = lambda *fields: json.dumps({"type": "record", "name": "R", "fields": [*fields]})
+    either, other = ({"name": "f", "type": t} for t in (["null", "string"], ["string", "null"]))
+    schemas = (1, 1, record()), (2, 2, record(either)), (3, 3, record(other)), (4, 4, record({"name": "f", "type": "string"}))
+    customer_tables(spark, scratch, [], schemas)
+    got = {(r["reader_version"], r["writer_version"]): r["compatible"]
+           for r in customers.schema_compatibility(spark, scratch).collect()}
+    assert len(got) == 12 and all(got[1, w] for w in (2, 3, 4)) and not any(got[r, 1] for r in (2, 3, 4))
+    assert got[2, 3] and got[3, 2] and got[2, 4] and not got[4, 2]
 
 
 def test_log_positions(spark, scratch):
@@ -209,6 +247,33 @@ def test_log_positions(spark, scratch):
     assert replay == list(range(18, 25))
 
 
+def test_lag_over_time_uses_the_largest_offset_so_far(spark, scratch):
+    minutes = lambda m: T0 + dt.timedelta(minutes=m)
+    write_log(spark, scratch, "posts", "twitter_tweets",
+              [{"offset": o, "timestamp": minutes(m)} for o, m in ((0, 0), (7, 10), (5, 70), (9, 200), (9, 200))])
+    for name, topic in [("text_lines", "word-count-input"), ("colour_choices", "favourite-colour-input"),
+                        ("user_profiles", "user-table"), ("user_purchases", "user-purchases"),
+                        ("bank_transactions", "bank-transactions"), ("customer_messages", "customer-avro")]:
+        write_log(spark, scratch, name, topic, [], headers=name == "bank_transactions")
+    polls = [("g", "twitter_tweets", 0, c, minutes(m)) for c, m in ((0, -1), (1, 0), (6, 75), (6, 75), (20, 200))]
+    spark.createDataFrame(polls, "group_id string, topic string, partition int, committed bigint, taken_at timestamp") \
+        .write.parquet(f"{scratch}/position_history.parquet")
+    got = logs.consumer_lag_history(spark, scratch).orderBy("taken_at").collect()
+    assert [(r["committed"], r["end_offset"], r["lag"]) for r in got] == [(0, None, None), (1, 1, 0), (6, 8, 2), (20, 10, -10)]
+
+
+def test_routes_without_any_status(spark, scratch):
+    write_log(spark, scratch, "posts", "twitter_tweets", [{"value": '{"delete":{"status":{"id_str":"1"}}}'}])
+    assert posts.route_status_deletes(spark, scratch, f"{scratch}/a").count() == 0
+
+
+def test_keys_without_words_are_estimated_too(spark, scratch):
+    write_log(spark, scratch, "text_lines", "word-count-input",
+              [{"key": "a", "value": "x y"}, {"key": "b", "value": None}, {"key": "c", "value": "  "}])
+    got = {r["feed"]: r["distinct_words"] for r in words.approx_distinct_words(spark, scratch).filter("scope = 'key'").collect()}
+    assert got == {"a": 2, "b": 0, "c": 0}
+
+
 def test_routes_with_and_without_deletes(spark, scratch):
     values = ['{"id_str":"1","text":"a"}', '{"delete":{"status":{"id_str":"1"}}}', '{bad', None]
     write_log(spark, scratch, "posts", "twitter_tweets", [{"value": v} for v in values])

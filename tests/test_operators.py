@@ -96,10 +96,20 @@ def test_lookups(spark):
 
 
 def test_validation_reasons(spark):
-    # Payloads made up for the test: a required string field f1.
-    vals = ['{"f1": "value1"}', '{"f1": "value3", "extra": 1}', '{"f2": "value4"}', '{"f1": 1}',
-            '{"f1": null}', "not json", None]
-    df = spark.createDataFrame([(v,) for v in vals], "value string")
-    out = df.select("value", validation_reason(json_object(F.col("value")), [("f1", "string")]).alias("r"))
-    got = [r["r"] for r in out.collect()]
-    assert got == [None, None, "missing:f1", "wrong_type:f1", "wrong_type:f1", "not_json", "not_json"]
+    record = [("city", "string"), ("floors", "int")]
+    cases = {'{"city": "Oslo", "floors": 4}': None, ' {"floors": -1, "city": "", "x": []}\n': None,
+             '{"floors": 4}': "missing:city", '{"city": "Oslo"}': "missing:floors",
+             '{"city": ["Oslo"], "floors": 4}': "wrong_type:city", '{"city": "Oslo", "floors": "4"}': "wrong_type:floors",
+             '[{"city": "Oslo", "floors": 4}]': "not_json", "": "not_json"}
+    df = spark.createDataFrame([(v,) for v in cases], "value string")
+    out = df.select("value", validation_reason(json_object(F.col("value")), record).alias("r"))
+    assert {r["value"]: r["r"] for r in out.collect()} == cases
+
+
+def test_json_object_is_one_whole_object(spark):
+    good = ['{}', ' {"a": "}{"}\n', '{"a": {"b": [1, 2]}}']
+    bad = ['{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1} x', '{"a":1', '{"a":1}]', '{"a":1},"#end of text"',
+           '[1]', '1', '', 'null', None]
+    df = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    kept = df.filter(json_object(F.col("value")).isNotNull())
+    assert sorted(r["value"] for r in kept.collect()) == sorted(good)
