@@ -11,24 +11,28 @@ from keyedflow.llm import corpus
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every node of ``links`` (a, b); a component is its least node.
 
-    Alternates two steps until nothing changes: each node links its larger
+    Alternates two steps until links form stars: each node links its larger
     neighbours to the least one it knows, then links itself and its smaller
-    neighbours to the least of them. Links then form stars. A node's least
-    neighbour is an aggregate, so a node with very many links sends few rows.
+    neighbours to the least of them. A node's least neighbour is an aggregate, so a
+    node with very many links sends few rows.
     """
-    edges = (links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-             .distinct())
-    state = None
+    edges = links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     while True:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(least).distinct())
         edges = corpus.stored(small.select("u", "v"), "links")
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        edges.select("v", "v").distinct())
+        if _stars(edges):
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+                edges.select("v", "v").distinct())
+
+
+def _stars(edges: DataFrame) -> bool:
+    """Whether every node has one link to a lesser node, or only links from greater ones."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")) \
+        .filter("up > 1 or up = 1 and down = 1").isEmpty()

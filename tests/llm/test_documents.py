@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import random
 import zlib
 
@@ -250,15 +251,16 @@ def test_toxicity_learns_misspelt_words(spark):
     rng = random.Random(6)
     plain = lambda: [f"{rng.choice('bdfgklm')}{rng.choice('aeiou')}{rng.choice('nrst')}{rng.choice('aeiou')}" for _ in range(40)]
     docs, labels = [], []
-    for i in range(400):
+    for i in range(1600):
         words = plain()
         if i % 4 == 0:
-            words[rng.randrange(40)] = "zwoxel" + rng.choice(["head", "face", "s", "y", "ling", "", "dom", "ed"])
+            for _ in range(2):
+                words[rng.randrange(40)] = "zwoxel" + rng.choice(["head", "face", "s", "y", "ling", "", "dom", "ed"])
         docs.append((i, " ".join(words)))
         labels.append((i, int(i % 4 == 0)))
     model = toxicity.fit(spark.createDataFrame(docs, "doc_id long, text string"),
                          spark.createDataFrame(labels + [(9999, 1), (3, None)], "doc_id long, toxic int"))
-    toxic = [" ".join(plain()[:30] + ["zwoxelish"]) for _ in range(40)]
+    toxic = [" ".join(plain()[:38] + ["zwoxelish", "zwoxelton"]) for _ in range(40)]
     clean = [" ".join(plain()) for _ in range(40)]
     got = frame(spark, toxic + clean + ["", None]).select(
         "doc_id", toxicity.scorer(spark, model)(F.col("text")).alias("s")).collect()
@@ -267,6 +269,14 @@ def test_toxicity_learns_misspelt_words(spark):
     assert scores[80] == scores[81] < 0.5
 
 
+def test_toxicity_on_documents_held_out(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scored = toxicity.document_toxicity(spark, folder).filter("held_out").join(
+        corpus.table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    found = {r.toxic: r.share for r in scored.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert found[1] >= 0.6 and found[0] <= 0.03  # from about 350 toxic examples in four languages
+
+
 def test_toxicity_without_labels(spark):
     none = toxicity.fit(frame(spark, ["a"]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert none.score("a") == pytest.approx(0)
