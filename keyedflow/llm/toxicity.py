@@ -73,8 +73,10 @@ class Model:
             self.known.update(zip(part, (total / np.maximum(1, np.bincount(owner, minlength=len(part)))).tolist()))
 
     def score(self, text: str | None) -> float:
-        """The probability that the text is toxic; without words, that of the constant alone."""
+        """The probability that the text is toxic; 0 for a text without words."""
         words = set(_words((text or "").lower()))
+        if not words:
+            return 0.0
         if not words <= self.known.keys():
             self.learn_words(words)
         mean = math.fsum(map(self.known.__getitem__, words)) / (len(words) + BLANK_WORDS)
