@@ -139,6 +139,7 @@ def _family_links(texts: DataFrame, families: DataFrame, percent: int) -> DataFr
         families.join(sizes.withColumn("blocks", blocks), "family")
         .withColumn("own", F.pmod(spread, F.col("blocks")).cast("int"))
         .withColumn("shared", (F.col("blocks") > 1) & (F.pmod(spread, F.col("members")) < SHARED_MEMBERS)), "members")
+    texts = corpus.stored(texts.join(members.select("doc_id").hint("merge"), "doc_id", "left_semi"), "member-texts")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = members.select(
         "doc_id", F.col("doc_id").alias("component"), "family",
