@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from keyedflow.functions.json import lenient_long
-from keyedflow.operators.offsets import bounded_broadcast
 from keyedflow.operators.running import Fold, running_fold
 from keyedflow.operators.tables import latest_by_key
 
@@ -100,17 +99,15 @@ def aggregate_by_key(df: DataFrame, key: str, amount: Column | str, time: Column
     return agg
 
 
-def global_table(df: DataFrame, key: str, order: list, keep: list[str],
-                 max_rows: int = 1_000_000) -> DataFrame:
-    """Latest row per key as a lookup table, broadcast only when it is small.
+def global_table(df: DataFrame, key: str, order: list, keep: list[str]) -> DataFrame:
+    """Latest row per key as a lookup table; tombstones (null ``value``) remove the key.
 
-    Tombstones (null ``value``) remove the key. The broadcast follows a row
-    count check; a larger table is joined by shuffle instead.
+    Spark broadcasts it to a join when its size at run time allows.
     """
     table = latest_by_key(df, [key], order, keep)
     if "value" in keep:
         table = table.filter(F.col("value").isNotNull())
-    return bounded_broadcast(table, max_rows)
+    return table
 
 
 def regroup_count(table: DataFrame, group: str, seen: DataFrame | None = None) -> DataFrame:

@@ -25,14 +25,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def with_bounds(positions: DataFrame, bounds: DataFrame, max_partitions: int = 1_000_000) -> DataFrame:
+def with_bounds(positions: DataFrame, bounds: DataFrame) -> DataFrame:
     """Positions with the first and end offsets of their partition (null when empty).
 
-    ``bounds`` has one row per topic partition, a number fixed by the topics'
-    configuration rather than by data volume; it is broadcast after a row
-    count check.
+    Both sides are aggregates or small tables, so Spark picks the join from
+    their sizes while it runs and the logs are read once.
     """
-    return positions.join(bounded_broadcast(bounds, max_partitions), ["topic", "partition"], "left")
+    return positions.join(bounds, ["topic", "partition"], "left")
 
 
 def lag(positions: DataFrame, bounds: DataFrame) -> DataFrame:
