@@ -110,6 +110,18 @@ def test_components(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 1), (2, 1), (3, 1), (7, 1), (8, 1), (9, 1), (20, 20), (21, 20)]
 
 
+def test_components_of_a_chain_held_by_many_tasks(spark):
+    links = [(i, i + 1) for i in range(300)]
+    random.Random(3).shuffle(links)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "256m")  # every stored file becomes a task of its own
+    try:
+        got = components.components(spark.createDataFrame(links, "a long, b long").repartition(12)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert sorted(map(tuple, got)) == [(i, 0) for i in range(301)]
+
+
 def lines_expected(texts):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").encode().lower().decode()
     holders = {}
