@@ -20,25 +20,36 @@ from keyedflow.session import job
 
 #: Elements whose content is never prose, and elements that hold what surrounds an article.
 RAW = "script|style|noscript|template|svg|iframe|textarea|select|title|math|object|canvas"
-ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head", "figcaption"}
-ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
-#: Words in an element's class or id that mark it as not part of an article.
-ASIDE_WORDS = set("""
-    ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
-    nav navigation navbar menu menubar breadcrumb breadcrumbs pagination pager toolbar
-    footer sidebar aside widget related recommended
-    comment comments commentlist disqus respond reply replies discussion
-    cookie cookies consent gdpr notice notification alert popup modal overlay
+ASIDE_TAGS = {"nav", "footer", "aside", "menu", "dialog", "button", "head", "header", "figcaption"}
+ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
+#: Words in an element's class or id that mark it as not part of an article: those of
+#: texts that can be longer than the article, and those that also name page-wide layouts.
+OTHER_TEXT_WORDS = set("""
+    ad ads advert adverts advertisement advertising sponsor sponsored promo promotion related recommended
+    comment comments commentlist disqus respond reply replies discussion cookie cookies consent gdpr notice
+""".split())
+ASIDE_WORDS = OTHER_TEXT_WORDS | set("""
+    banner nav navigation navbar menu menubar breadcrumb breadcrumbs pagination pager toolbar
+    footer sidebar aside widget notification alert popup modal overlay
     share sharing social subscribe subscription newsletter signup login search form copyright
 """.split())
 #: The same, but only outside an article, whose own header holds its title.
 HEADER_WORDS = {"header", "masthead"}
+#: Before another word, these tell of a part that the element has or lacks, not what it is.
+HAVING_WORDS = {"has", "have", "with", "no", "without"}
+#: Ids of sections within an article repeat their headings, save for these.
+SECTION_IDS = {"comments", "commentlist", "disqus", "respond"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "dd", "dt", "td", "th"}
 ARTICLES = {"article", "main"}
+LANDMARKS = {"article", "main", "h1"}
+#: Elements whose ids are made from their text.
+LABELS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt"}
+#: So many characters outside of links are prose.
+LEAST_PROSE = 25
 
 _markup = re.compile(
     rf"<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
@@ -48,11 +59,24 @@ _word = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "path", "first", "last", "score", "aside", "parent")
+    """An element, and if it is marked as an aside, what it holds outside of asides within it.
+
+    ``region`` is the nearest marked element, itself included, or the page's root.
+    """
 
-    def __init__(self, tag, path, first, aside, parent):
+    __slots__ = ("tag", "path", "first", "last", "score", "parent", "region", "certain", "words", "kept", "prose", "holds")
+
+    def __init__(self, tag, path, first, parent):
         self.tag, self.path, self.first, self.last = tag, path, first, None
-        self.score, self.aside, self.parent = 0.0, aside, parent
+        self.score, self.parent, self.region = 0.0, parent, parent.region if parent else self
+
+    def mark(self, certain: bool, words: set[str]) -> None:
+        self.region, self.certain, self.words = self, certain, words
+        self.kept, self.prose, self.holds = False, 0, set()
+
+    @property
+    def aside(self) -> bool:
+        return not self.region.kept
 
 
 class Page:
@@ -60,8 +84,10 @@ class Page:
 
     def __init__(self, source: str):
         self.pieces: list[str | None] = []
-        self.root = node = Element("", "", 0, False, None)
-        self.elements, at = [node], 0
+        self.root = node = Element("", "", 0, None)
+        node.mark(False, set())
+        node.kept = True
+        self.elements, self.regions, self.owners, at = [node], [], [], 0
         for found in _markup.finditer(source):
             self._text(source[at:found.start()], node)
             at = found.end()
@@ -77,6 +103,12 @@ class Page:
         self._text(source[at:], node)
         while node:
             node.last, node = len(self.pieces), node.parent
+        self._keep_wrappers()
+        for k, owner, linked in self.owners:
+            if owner.aside:
+                self.pieces[k] = ""
+            else:
+                self._score(len(self.pieces[k].strip()), linked, owner)
 
     def _open(self, node: Element, tag: str, attributes: str) -> Element:
         if tag not in INLINE:  # ends a paragraph that was left open
@@ -88,13 +120,20 @@ class Page:
                 top = top.parent
         names = {kind.lower(): a or b or c for kind, a, b, c in _attribute.findall(attributes)} if attributes else {}
         own = names.get("class") or names.get("id") or ""
-        words = {word.lower() for word in _word.findall(f"{own} {names.get('id', '')}")} if own else set()
-        aside = (node.aside or tag in ASIDE_TAGS or names.get("role", "").lower() in ASIDE_ROLES
-                 or bool(words & ASIDE_WORDS) and tag not in ("html", "body", *ARTICLES)
-                 or (tag == "header" or bool(words & HEADER_WORDS))
-                 and not any(above.tag in ARTICLES for above in _up(node)))
         name = re.sub(r"\d+", "", own.split()[0]) if own.split() else ""
-        node = Element(tag, f"{node.path}/{tag}.{name}" if name else f"{node.path}/{tag}", len(self.pieces), aside, node)
+        parent = node
+        node = Element(tag, f"{node.path}/{tag}.{name}" if name else f"{node.path}/{tag}", len(self.pieces), node)
+        words, role = _name_words(names, tag, parent) if own else set(), names.get("role", "").lower()
+        if tag in ("html", "body") or tag in ARTICLES and not parent.region.words & OTHER_TEXT_WORDS:
+            words = set()  # such names tell what a page or an article has
+        if tag == "form" or role == "form":
+            words.add("form")
+        certain = tag in ASIDE_TAGS or role in ASIDE_ROLES
+        if (tag == "header" or words & HEADER_WORDS) and any(above.tag in ARTICLES for above in _up(parent)):
+            words, certain = words - HEADER_WORDS, certain and tag != "header"
+        if certain or words & (ASIDE_WORDS | HEADER_WORDS):
+            node.mark(certain, words)
+            self.regions.append(node)
         if tag not in INLINE:
             self.elements.append(node)
         return node
@@ -110,12 +149,24 @@ class Page:
         return match.parent
 
     def _text(self, text: str, node: Element) -> None:
-        if not text or node.aside:
+        if not text:
             return
-        self.pieces.append(text)
-        credit, linked = len(text.strip()), False
+        owner, linked = node, False
         while node.parent and (node.tag in INLINE or node.tag in PARAGRAPHS):
             linked, node = linked or node.tag == "a", node.parent
+        self.owners.append((len(self.pieces), owner, linked))
+        self.pieces.append(text)
+        if length := len(text.strip()):
+            region = owner.region
+            region.prose += 0 if linked else length
+            while owner and owner.region is region:
+                if owner.tag in LANDMARKS:
+                    region.holds.add(owner.tag)
+                owner = owner.parent
+
+    def _score(self, credit: float, linked: bool, node: Element) -> None:
+        while node.parent and (node.tag in INLINE or node.tag in PARAGRAPHS):
+            node = node.parent
         credit = -credit if linked else credit
         for _ in range(3):
             node.score += credit
@@ -123,6 +174,27 @@ class Page:
             if node is None:
                 break
 
+    def _keep_wrappers(self) -> None:
+        """Lift the marks around the page's article: a form or a layout's name can span the whole page."""
+        free = self.root
+
+        def wraps(region: Element) -> bool:
+            if region.prose <= free.prose or any(above.certain for above in _regions(region)):
+                return False
+            if region.holds & {"h1", "main"} - free.holds:
+                return True
+            if region.words & OTHER_TEXT_WORDS:
+                return "article" in region.holds and not free.prose
+            return ("article" in region.holds and not free.holds & ARTICLES
+                    or region.prose >= max(LEAST_PROSE, 10 * free.prose))
+
+        around = max(filter(wraps, self.regions), default=free, key=lambda region: (
+            bool(region.holds & {"h1", "main"} or not region.words & OTHER_TEXT_WORDS), region.prose))
+        for region in self.regions:
+            if region.path == around.path and not any(above.certain for above in _regions(region)):
+                for above in _regions(region):
+                    above.kept = True
+
     def best_path(self) -> str:
         """The path of the container with most prose, or of the article around it."""
         best = max((e for e in self.elements if not e.aside and e.tag not in PARAGRAPHS), key=lambda e: e.score)
@@ -151,6 +223,26 @@ def _up(node: Element | None):
         node = node.parent
 
 
+def _regions(node: Element | None):
+    """The marked elements from ``node`` up, and the root."""
+    while node:
+        yield node.region
+        node = node.region.parent
+
+
+def _name_words(names: dict[str, str], tag: str, parent: Element) -> set[str]:
+    """The words of an element's class and id that tell what it is."""
+    kind, label = names.get("class") or "", names.get("id") or ""
+    words = [word.lower() for word in _word.findall(kind)]
+    ids = [word.lower() for word in _word.findall(label)]
+    if tag in LABELS or tag in INLINE and parent.tag in LABELS:
+        ids = []
+    elif (tag == "section" or "section" in words) and any(above.tag in ARTICLES for above in _up(parent)):
+        ids = ids if label.lower() in SECTION_IDS else []
+    words += ["", *ids]
+    return {word for before, word in zip(["", *words], words) if before not in HAVING_WORDS}
+
+
 def host_of(url: Column) -> Column:
     """What a page's template belongs to: the host of its address, null without one."""
     host = F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1))

@@ -77,3 +77,21 @@ def test_pages_of_a_host_follow_its_common_path(spark):
 def test_end_of_article_header_is_kept():
     page = html_text.Page("<header>Site</header><article><header><h1>Title</h1></header><p>Text.</p></article>")
     assert page.text(None) == "Title Text."
+
+
+PROSE = "A sentence of the article that is long enough. "
+COMMENTS = f'<div id="comments"><h2>Replies</h2><article class="comment"><p>{"I disagree with this. " * 40}</p></article></div>'
+
+
+@pytest.mark.parametrize("source, text", [
+    (f'<div class="has-sidebar"><article><h1>T</h1><p>{PROSE}</p></article><div class="sidebar">More</div></div>', f"T {PROSE}"),
+    (f'<div class="sidebar-layout"><article><p>{PROSE}</p></article></div>', PROSE),
+    (f'<form id="aspnetForm"><nav>Home</nav><div class="navbar-page"><div><h1>T</h1><p>{PROSE}</p></div></div></form>', f"T {PROSE}"),
+    (f'<form><div class="text"><p>{PROSE}</p></div></form><footer>Imprint</footer>', PROSE),
+    (f'<article><section id="discussion"><h2>Discussion</h2><p>{PROSE}</p></section></article>', f"Discussion {PROSE}"),
+    (f'<article><p>{PROSE}</p><h2 id="search-and-rescue">Search and rescue</h2></article>', f"{PROSE}Search and rescue"),
+    (f"<main><article><h1>T</h1><p>Short.</p></article>{COMMENTS}</main>", "T Short."),
+    (f'<form><main><article class="comments-open"><h1>T</h1><p>Short.</p></article>{COMMENTS}</main></form>', "T Short."),
+])
+def test_names_around_and_within_an_article_do_not_hide_it(source, text):
+    assert html_text.Page(source).text(None) == text.strip()
