@@ -51,9 +51,10 @@ LABELS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt"}
 #: So many characters outside of links are prose.
 LEAST_PROSE = 25
 
+_attributes = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
 _markup = re.compile(
-    rf"<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|$)|<(?:svg|math)(?=[\s/]){_attributes}(?<=/)>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_attributes})>|<[!?][^>]*>", re.S | re.I)
 _attribute = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _word = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 

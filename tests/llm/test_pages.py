@@ -95,3 +95,9 @@ COMMENTS = f'<div id="comments"><h2>Replies</h2><article class="comment"><p>{"I
 ])
 def test_names_around_and_within_an_article_do_not_hide_it(source, text):
     assert html_text.Page(source).text(None) == text.strip()
+
+
+@pytest.mark.parametrize("icon", ['<svg-icon name="a"></svg-icon>', "<svg/>", '<svg viewBox="0 0 1 1" />', "<title-bar></title-bar>",
+                                  '<svg aria-label="a > b"/>', "<math />", "<svg><path d='M0'/><text>no</text></svg>"])
+def test_text_after_an_icon_is_kept(icon):
+    assert html_text.Page(f"<article><p>Before {icon}after.</p><p>End.</p></article>").text(None).split() == ["Before", "after.", "End."]
