@@ -1,15 +1,17 @@
 """The main text of web pages, from containers that the pages of a host agree on.
 
-Every page scores its containers by the prose they hold and names the best one by
-its path of tags and classes, with numbers left out so that pages of one template
-give one path. Spark counts these votes per host. Each page is then read again and
-gives the text of the containers on its host's winning path.
+Every page scores its containers by the prose they hold, widens the best one to the
+title and the prose beside it, and names it by its path of tags and classes, with
+numbers left out so that pages of one template give one path. Spark counts these
+votes per host. Each page is then read again and gives the text of the containers on
+its host's winning path.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -196,20 +198,47 @@ class Page:
                 for above in _regions(region):
                     above.kept = True
 
-    def best_path(self) -> str:
-        """The path of the container with most prose, or of the article around it."""
+    def best(self) -> tuple[Element, Element]:
+        """The container with most prose, and the one that also holds its title and the prose beside it.
+
+        Both are the article, if there is one around it.
+        """
         best = max((e for e in self.elements if not e.aside and e.tag not in PARAGRAPHS), key=lambda e: e.score)
-        for above in _up(best):
-            if above.tag in ARTICLES:
-                best = above
-        return best.path
+        articles = [above for above in _up(best) if above.tag in ARTICLES]
+        if articles:
+            return articles[-1], articles[-1]
+        return best, self._with_neighbours(best)
+
+    def _with_neighbours(self, best: Element) -> Element:
+        shown = [(k, _is_title(owner), linked, len(self.pieces[k].strip())) for k, owner, linked in self.owners
+                 if not owner.aside and self.pieces[k].strip()]
+        start, end = (bisect_left(shown, (at,)) for at in (best.first, best.last))
+        untitled = any(heads for _, heads, _, _ in shown[:start]) and not any(heads for _, heads, _, _ in shown[start:end])
+        whole, prose, links, title = best, 0, 0, False
+        for above in _up(best.parent):
+            first, last = bisect_left(shown, (above.first,)), bisect_left(shown, (above.last,))
+            for k, heads, linked, length in shown[first:start] + shown[end:last]:
+                title = title or heads and k < best.first
+                prose, links = (prose, links + length) if linked and not heads else (prose + length, links)
+            start, end = first, last
+            if prose > links and (title or prose >= LEAST_PROSE):
+                whole, untitled = above, untitled and not title
+                prose, links, title = 0, 0, False
+                if not untitled:
+                    break
+            elif not untitled and prose + links:
+                break
+        return whole
 
     def text(self, path: str | None) -> str:
-        """The blocks within all elements on ``path``; by the page's own best path if it has none there."""
+        """The blocks within all elements on ``path``; by the page's own best container if it has none there.
+
+        A page whose prose lies on ``path`` also gives the title and the prose beside it.
+        """
         chosen = [e for e in self.elements if e.path == path and not e.aside]
-        if path is None or not chosen:
-            own = self.best_path()
-            chosen = [e for e in self.elements if e.path == own and not e.aside]
+        best, whole = self.best()
+        if not chosen or best.path == path:
+            chosen = [e for e in self.elements if e.path == whole.path and not e.aside]
         blocks, end = [], 0
         for e in chosen:
             if e.last > end:  # one within another counts once
@@ -224,6 +253,12 @@ def _up(node: Element | None):
         node = node.parent
 
 
+def _is_title(node: Element) -> bool:
+    while node.tag in INLINE:
+        node = node.parent
+    return node.tag in ("h1", "h2")
+
+
 def _regions(node: Element | None):
     """The marked elements from ``node`` up, and the root."""
     while node:
@@ -259,7 +294,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     """(host, path): the container path that most pages of a host prefer, from (host, html)."""
     schema = pa.schema([("host", pa.string()), ("path", pa.string())])
     votes = (pages.filter("host is not null").select("host", "html")
-             .mapInArrow(lambda parts: _each(parts, schema, lambda host, source: (host, Page(source).best_path())),
+             .mapInArrow(lambda parts: _each(parts, schema, lambda host, source: (host, Page(source).best()[1].path)),
                          "host string, path string"))
     return (votes.groupBy("host", "path").count().groupBy("host")
             .agg(F.max_by("path", F.struct("count", "path")).alias("path")))

@@ -101,3 +101,18 @@ def test_names_around_and_within_an_article_do_not_hide_it(source, text):
                                   '<svg aria-label="a > b"/>', "<math />", "<svg><path d='M0'/><text>no</text></svg>"])
 def test_text_after_an_icon_is_kept(icon):
     assert html_text.Page(f"<article><p>Before {icon}after.</p><p>End.</p></article>").text(None).split() == ["Before", "after.", "End."]
+
+
+def test_title_and_lead_beside_the_longest_block_are_kept(spark):
+    def page(lead, teaser="<a>Other news</a>"):
+        return (f'<div class="left">{teaser}</div><div class="post"><h1>Title</h1>{lead}<div class="entry"><p>{PROSE * 9}</p></div>'
+                f'<div class="end"><p>Ends.</p></div></div>')
+
+    lead = '<div class="lead"><p>What this is about, in one sentence.</p></div>'
+    sources = [page(lead), page(""), page(lead, "<p>Prose of another article, told in short.</p>"),
+               f'<div class="entry"><p>{PROSE * 9}</p></div>', f'<div><div class="a"><h1>Title</h1>{PROSE * 9}</div><div class="b"><p>{PROSE}</p></div></div>']
+    pages = spark.createDataFrame([(i, f"https://h{max(i - 2, 0)}.test/", source) for i, source in enumerate(sources)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
+    assert got[0] == got[2] == f"Title What this is about, in one sentence. {PROSE * 9}Ends."
+    assert got[1] == f"Title {PROSE * 9}Ends." and got[3] == (PROSE * 9).strip() and got[4] == f"Title {PROSE * 10}".strip()
