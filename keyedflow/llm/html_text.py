@@ -21,8 +21,9 @@ from keyedflow.llm import corpus
 from keyedflow.session import job
 
 #: Elements whose content is never prose, and elements that hold what surrounds an article.
-RAW = "script|style|noscript|template|svg|iframe|textarea|select|title|math|object|canvas"
-ASIDE_TAGS = {"nav", "footer", "aside", "menu", "dialog", "button", "head", "header", "figcaption"}
+#: Annotations repeat a formula in another notation and are not displayed.
+RAW = "script|style|noscript|template|svg|iframe|textarea|select|title|annotation-xml|annotation|object|canvas"
+ASIDE_TAGS = {"nav", "footer", "aside", "menu", "dialog", "button", "head", "header"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 #: Words in an element's class or id that mark it as not part of an article: those of
 #: texts that can be longer than the article, and those that also name page-wide layouts.
@@ -43,9 +44,11 @@ HAVING_WORDS = {"has", "have", "with", "no", "without"}
 SECTION_IDS = {"comments", "commentlist", "disqus", "respond"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
-          "tt", "u", "var", "wbr"}
+          "tt", "u", "var", "wbr",
+          "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mstyle", "mpadded", "mphantom", "merror",
+          "menclose", "mfrac", "msqrt", "mroot", "msub", "msup", "msubsup", "munder", "mover", "munderover", "mmultiscripts"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "dd", "dt", "td", "th"}
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "dd", "dt", "td", "th", "figcaption"}
 ARTICLES = {"article", "main"}
 LANDMARKS = {"article", "main", "h1"}
 #: Elements whose ids are made from their text.
@@ -55,7 +58,7 @@ LEAST_PROSE = 25
 
 _attributes = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
 _markup = re.compile(
-    rf"<!--.*?(?:-->|$)|<(?:svg|math)(?=[\s/]){_attributes}(?<=/)>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
+    rf"<!--.*?(?:-->|$)|<svg(?=[\s/]){_attributes}(?<=/)>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
     rf"|<(/?)([a-zA-Z][^\s/>]*)({_attributes})>|<[!?][^>]*>", re.S | re.I)
 _attribute = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _word = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -116,3 +116,10 @@ def test_title_and_lead_beside_the_longest_block_are_kept(spark):
     got = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
     assert got[0] == got[2] == f"Title What this is about, in one sentence. {PROSE * 9}Ends."
     assert got[1] == f"Title {PROSE * 9}Ends." and got[3] == (PROSE * 9).strip() and got[4] == f"Title {PROSE * 10}".strip()
+
+
+def test_captions_and_formulas_are_kept():
+    formula = ('<math><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></mrow>'
+               '<annotation encoding="application/x-tex">x^2=4</annotation></semantics></math>')
+    page = f'<article><p>If {formula}, then</p><figure><img src="a.png"><figcaption>Figure 1: A curve.</figcaption></figure></article>'
+    assert html_text.Page(page).text(None) == "If x2=4, then Figure 1: A curve."
