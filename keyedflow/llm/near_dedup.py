@@ -3,7 +3,8 @@
 Every document gets the least and the greatest value of its shingle hashes under
 each permutation, so 60 permutations give a signature of 120 values. Documents
 that agree on the five values of some band become candidates. A pair with 85 % of
-its shingles in common misses all 24 bands about once in a million times.
+its shingles in common misses all 24 bands about once in a million times. Lower
+thresholds take more bands, so that pairs at the threshold are missed no more often.
 
 Candidates are linked into families over their bands, without listing pairs. Each
 family is compared on full shingle sets in blocks of bounded size, which stop as
@@ -14,6 +15,8 @@ still apart from its main part are then compared with all its blocks.
 from __future__ import annotations
 
 import hashlib
+import math
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -35,13 +38,23 @@ BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 2_000_000
 #: So many members, on average, are part of every block of a family and tie the blocks together.
 SHARED_MEMBERS = 16
 
-_random = np.random.default_rng(2011)
-_MULTIPLIERS = _random.integers(0, 1 << 63, (PERMUTATIONS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_WEIGHTS = _random.integers(0, 1 << 63, BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND_SALTS = _random.integers(0, 1 << 63, BANDS, dtype=np.uint64)
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
+@cache
+def _random(seed: int, count: int) -> np.ndarray:
+    """``count`` random odd numbers; a smaller count gives the first of them."""
+    return np.random.default_rng(seed).integers(0, 1 << 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def bands_for(percent: float) -> int:
+    """An even number of bands that pairs at ``percent`` miss no more often than pairs at PERCENT miss BANDS."""
+    if percent >= PERCENT:
+        return BANDS
+    missed = [math.log1p(-(share / 100) ** BAND_ROWS) for share in (PERCENT, percent)]
+    return 2 * math.ceil(BANDS * missed[0] / missed[1] / 2)
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(32)) * _MIX
     x = (x ^ x >> np.uint64(32)) * _MIX
@@ -67,11 +80,12 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
+def signature(hashes: np.ndarray, permutations: int = PERMUTATIONS) -> np.ndarray:
     """The least, then the greatest value of the hashes under each permutation."""
-    least, most = np.full(PERMUTATIONS, ~np.uint64(0)), np.zeros(PERMUTATIONS, np.uint64)
+    least, most = np.full(permutations, ~np.uint64(0)), np.zeros(permutations, np.uint64)
+    multipliers = _random(2011, permutations)[:, None]
     for at in range(0, len(hashes), 4096):
-        permuted = hashes[at:at + 4096] * _MULTIPLIERS
+        permuted = hashes[at:at + 4096] * multipliers
         np.minimum(least, permuted.min(1), out=least)
         np.maximum(most, permuted.max(1), out=most)
     return np.concatenate([least, most])
@@ -81,16 +95,16 @@ _SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_i
                      ("bands", pa.list_(pa.int64()))])
 
 
-def _sign(parts):
+def _sign(n_bands: int):
     def row(doc_id, text):
         hashes = shingles(text)
-        rows = signature(hashes).reshape(BANDS, BAND_ROWS)
-        bands = _mixed((rows * _WEIGHTS).sum(1, dtype=np.uint64) + _BAND_SALTS).view(np.int64)
+        rows = signature(hashes, n_bands * BAND_ROWS // 2).reshape(n_bands, BAND_ROWS)
+        bands = _mixed((rows * _random(2012, BAND_ROWS)).sum(1, dtype=np.uint64) + _random(2013, n_bands)).view(np.int64)
         return (doc_id, len(hashes), hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(),
                 bands if len(hashes) else [])
 
-    return corpus.batches((row(*pair) for part in parts for pair in
-                           zip(part["doc_id"].to_pylist(), part["text"].to_pylist())), _SIGNED)
+    return lambda parts: corpus.batches((row(*pair) for part in parts for pair in
+                                         zip(part["doc_id"].to_pylist(), part["text"].to_pylist())), _SIGNED)
 
 
 def _links_within(percent: int):
@@ -174,9 +188,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     document of that id is kept. A null, empty or blank text has no shingles and links
     with nothing. Rows repeated under one id share one result. A row without an id
     only joins the documents whose set equals its own. Other columns are ignored.
+    Signatures grow as ``percent`` falls: 24 bands at 85 %, 36 at 80 %, some 440 at 50 %.
     """
     texts = corpus.texts(docs, id_column, text_column)
-    signed = corpus.stored(texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_id binary, bands array<long>"),
+    signed = corpus.stored(texts.mapInArrow(_sign(bands_for(percent)), "doc_id long, n_shingles long, set_id binary, bands array<long>"),
                            "signed")
     sets = (signed.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")))
     first = signed.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")

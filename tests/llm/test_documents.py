@@ -99,6 +99,15 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert sorted(map(tuple, got.collect())) == near_expected(texts, 85)
 
 
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95])
+def test_pairs_at_any_threshold_are_missed_equally_rarely(spark, percent):
+    docs = frame(spark, ["one text of some words"])
+    signed = docs.select("doc_id", "text").mapInArrow(near_dedup._sign(near_dedup.bands_for(percent)),
+                                                      "doc_id long, n_shingles long, set_id binary, bands array<long>")
+    bands = signed.first()["bands"]
+    assert len(set(bands)) == len(bands) and (1 - (percent / 100) ** near_dedup.BAND_ROWS) ** len(bands) < 1e-6
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_dedup.near_duplicates(frame(spark, [])).count() == 0
     assert near_dedup.near_duplicates(frame(spark, [None, ""])).filter("kept and n_shingles = 0").count() == 2
