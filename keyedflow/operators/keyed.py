@@ -125,12 +125,12 @@ def regroup_count(table: DataFrame, group: str, seen: DataFrame | None = None) -
 
 # Running (changelog) forms -------------------------------------------------------
 
-def running_count(df: DataFrame, key: str, order: list, bucket: Column) -> DataFrame:
+def running_count(df: DataFrame, key: str, order: list, bucket: Column | None) -> DataFrame:
     """Count of the key so far after every record (1, 2, 3, ...)."""
     return running_fold(df, [key], order, bucket, {"count": Fold("count")})
 
 
-def running_balance(df: DataFrame, key: str, order: list, bucket: Column,
+def running_balance(df: DataFrame, key: str, order: list, bucket: Column | None,
                     amount: Column | str, time: Column | str) -> DataFrame:
     """Count, balance and latest time of the key after every record."""
     return running_fold(df, [key], order, bucket,
@@ -138,7 +138,7 @@ def running_balance(df: DataFrame, key: str, order: list, bucket: Column,
                          "time_so_far": Fold("max", _c(time))})
 
 
-def retraction_changelog(df: DataFrame, key: str, group: str, order: list[str], bucket: Column,
+def retraction_changelog(df: DataFrame, key: str, group: str, order: list[str], bucket: Column | None,
                          distinct: bool = False) -> DataFrame:
     """Group-count updates as keys move between groups.
 

@@ -2,7 +2,9 @@
 
 A plain ``Window.partitionBy(key).orderBy(order)`` puts every row of a key in
 one task; a key holding a third of the log would then run in one task. Here
-each key is cut into buckets that follow the order (time or offset ranges):
+each key is cut into buckets that follow the order. ``even_ranges`` finds ranges that
+hold about the same number of rows, however unevenly these are spread over time;
+``offset_bucket`` takes spans of offsets, of which each occurs once. Then:
 
 1. the running values are computed inside each (key, bucket);
 2. each (key, bucket) is summarised (count, sum, max, last value);
@@ -16,12 +18,17 @@ holds one row per bucket rather than one per record.
 
 from __future__ import annotations
 
+import json
+import math
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 _B = "_bucket"
+#: Rows between two cuts of a log, about, and how many cuts to make at most: they are sent to every task.
+RANGE_ROWS, MOST_RANGES = 1 << 20, 20_000
+SAMPLED_PER_RANGE = 16
 
 
 @dataclass(frozen=True)
@@ -45,21 +52,20 @@ def _order_struct(order: list) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
 
 
-def running_fold(df: DataFrame, key: list[str], order: list, bucket: Column,
+def running_fold(df: DataFrame, key: list[str], order: list, bucket: Column | None,
                  folds: dict[str, Fold], distinct: bool = False) -> DataFrame:
     """Add the ``folds`` columns to ``df``, computed per ``key`` in ``order``.
 
-    ``bucket`` must never decrease along ``order`` within a key (for example an
-    hour of the timestamp when the order starts with the timestamp, or an offset
-    range when it starts with partition and offset).
+    ``bucket`` must never decrease along ``order`` within a key, as the ranges of
+    ``even_ranges`` and ``offset_bucket`` do. Without one, each key is a single window.
 
     With ``distinct``, identical rows (copies of a record) are dropped inside
     the (key, bucket) partitioning the fold shuffles to anyway: copies share
     key and bucket, so one shuffle serves both the de-duplication and the fold.
     """
-    base = df.withColumn(_B, bucket)
+    base = df if bucket is None else df.withColumn(_B, bucket)
     ordered = [F.col(c) if isinstance(c, str) else c for c in order]
-    part = key + [_B]
+    part = key if bucket is None else key + [_B]
     if distinct:
         base = base.repartition(*[F.col(c) for c in part]).distinct()
     w_incl = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
@@ -96,6 +102,8 @@ def running_fold(df: DataFrame, key: list[str], order: list, bucket: Column,
             raise ValueError(f"unknown fold kind {f.kind!r}")
 
     local = base.select("*", *local_cols)
+    if bucket is None:
+        return local.select(*df.columns, *(F.col(f"_l_{name}").alias(name) for name in folds))
     totals = local.groupBy(*part).agg(*total_cols)
 
     w_prev = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -134,10 +142,33 @@ def running_fold(df: DataFrame, key: list[str], order: list, bucket: Column,
     return joined.select(*df.columns, *outs)
 
 
-def hour_bucket(ts: Column | str, hours: int = 1) -> Column:
-    """Time bucket for orders that start with a timestamp."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(3_600_000_000 * hours))
+def even_ranges(rows: DataFrame, order: list[str], range_rows: int = RANGE_ROWS) -> Column | None:
+    """The range of a row among ranges of about ``range_rows`` rows that follow ``order``; None for a single one.
+
+    ``order`` names the first columns that a fold is ordered by: timestamps and integers,
+    of which enough are taken to tell most rows apart. ``rows`` are the rows to fold, or
+    the log that they come from; only those columns are read. A sample of a few rows per
+    range comes to the driver and gives the cuts, which are then part of the expression.
+    A row is placed by binary search, so a task that is run again places it alike.
+    """
+    types = dict(rows.dtypes)
+    number = {c: F.unix_micros(c) if types[c] == "timestamp" else F.col(c).cast("bigint") for c in order}
+    n_rows = rows.count()
+    n_ranges = min(MOST_RANGES, math.ceil(n_rows / range_rows))
+    if n_ranges < 2:
+        return None
+    sample = rows.select(*(x.alias(c) for c, x in number.items())).sample(min(1.0, SAMPLED_PER_RANGE * n_ranges / n_rows), seed=1)
+    places = sorted(tuple(-1 << 63 if x is None else int(x) for x in row) for row in sample.toLocalIterator())
+    cuts = sorted({places[len(places) * k // n_ranges] for k in range(1, n_ranges)}) if places else []
+    if not cuts:
+        return None
+    fields = [f"c{i}" for i in range(len(order))]
+    table = F.from_json(F.lit(json.dumps([dict(zip(fields, cut)) for cut in cuts])),
+                        f"array<struct<{','.join(f'{f}:bigint' for f in fields)}>>")
+    here = F.struct(*(F.coalesce(x, F.lit(-1 << 63)).alias(f) for f, x in zip(fields, number.values())))
+    steps = [1 << k for k in range(len(cuts).bit_length() - 1, -1, -1)]
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
+        F.get(table, at + step - 1) <= here, at + step).otherwise(at))
 
 
 def offset_bucket(partition: str = "partition", offset: str = "offset",

@@ -9,11 +9,11 @@ choice standing. A colour whose users all moved away stays in the table at 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from keyedflow.functions.text import delimited_field, utf8
 from keyedflow.operators.keyed import regroup_count, retraction_changelog
-from keyedflow.operators.running import Fold, hour_bucket, running_fold
+from keyedflow.operators.running import RANGE_ROWS, Fold, even_ranges, running_fold
 from keyedflow.operators.tables import latest_by_key
 from keyedflow.session import job
 from keyedflow.sources.logs import read_records, read_table
@@ -44,6 +44,10 @@ def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_choices(log).filter(F.col("reason").isNull()).drop("reason", "line")
 
 
+def _ranges(spark: SparkSession, tables_dir: str, range_rows: int) -> Column | None:
+    return even_ranges(read_table(spark, tables_dir, "colour_choices"), ORDER, range_rows)
+
+
 def current_colours(kept: DataFrame) -> DataFrame:
     """The user-to-colour table: each user's last kept choice."""
     return latest_by_key(kept, ["user"], ORDER, ["colour", "partition", "offset", "timestamp"])
@@ -75,18 +79,19 @@ def colour_choice_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", F.col("line").alias("value"), "reason")
 
 
-def colour_changelog(kept: DataFrame, bucket_hours: int = 1, distinct: bool = False) -> DataFrame:
+def colour_changelog(kept: DataFrame, ranges: Column | None = None, distinct: bool = False) -> DataFrame:
     """Every count update: the old colour's decrement (step 0), then the new
-    colour's increment (step 1), for each kept line in order."""
-    log = retraction_changelog(kept, "user", "colour", ORDER, hour_bucket("timestamp", bucket_hours),
-                               distinct=distinct)
+    colour's increment (step 1), for each kept line in order.
+
+    ``ranges`` cuts the lines (see ``even_ranges``), so that neither a user nor a colour is one task."""
+    log = retraction_changelog(kept, "user", "colour", ORDER, ranges, distinct=distinct)
     return log.select("partition", "offset", F.col("step").cast("int").alias("step"), "colour", "count")
 
 
 @job
-def favourite_colour_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def favourite_colour_changelog(spark: SparkSession, tables_dir: str, range_rows: int = RANGE_ROWS) -> DataFrame:
     """The colour-count update stream with retractions, as a table."""
-    return colour_changelog(_kept(spark, tables_dir), distinct=True)
+    return colour_changelog(_kept(spark, tables_dir), _ranges(spark, tables_dir, range_rows), distinct=True)
 
 
 # SQL stating the expected result (DuckDB): lines the colour count drops. Only
@@ -105,15 +110,15 @@ WHERE line IS NULL OR strpos(line, ',') = 0
 
 
 @job
-def colour_changes_per_user(spark: SparkSession, tables_dir: str, bucket_hours: int = 1) -> DataFrame:
+def colour_changes_per_user(spark: SparkSession, tables_dir: str, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Per user: kept choices, how many of them changed the colour, and the
     current colour. A repeated choice of the same colour is not a change.
 
-    The previous choice per user comes from the bucketed running fold, then a
+    The previous choice per user comes from the running fold over ranges, then a
     plain aggregate per user (map-side combined) counts.
     """
     kept = _kept(spark, tables_dir)
-    with_prev = running_fold(kept, key=["user"], order=ORDER, bucket=hour_bucket("timestamp", bucket_hours),
+    with_prev = running_fold(kept, key=["user"], order=ORDER, bucket=_ranges(spark, tables_dir, range_rows),
                              folds={"prev": Fold("prior_last", F.col("colour"))}, distinct=True)
     changed = (F.col("prev").isNotNull() & (F.col("prev") != F.col("colour"))).cast("int")
     return with_prev.groupBy("user").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from keyedflow.functions.records import header_text, record_id
 from keyedflow.functions.text import utf8
 from keyedflow.operators.offsets import lag, partition_bounds, replay_from, reset
-from keyedflow.operators.running import Fold, hour_bucket, running_fold
+from keyedflow.operators.running import RANGE_ROWS, Fold, even_ranges, running_fold
 from keyedflow.session import job, run_dir
 from keyedflow.sources.tables import merge_by_id
 from keyedflow.sources.logs import (
@@ -57,11 +57,11 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consumer_lag_history(spark: SparkSession, tables_dir: str, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Lag of each group on each topic partition at every poll of its position.
 
     The log end at a poll is the largest offset of the records up to then. Polls are
-    put among the log's records in time order, and a running maximum in time buckets
+    put among the log's records in time order, and a running maximum in ranges of even size
     gives each its log end, so no task holds a whole topic partition.
     """
     polls = read_table(spark, tables_dir, "position_history").select(
@@ -70,8 +70,9 @@ def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "partition", F.col("timestamp").alias("taken_at"), "offset", F.lit(0).alias("poll"))
     moments = polls.select("topic", "partition", "taken_at").distinct().select(
         "*", F.lit(None).cast("bigint").alias("offset"), F.lit(1).alias("poll"))
-    ends = running_fold(records.unionByName(moments), key=["topic", "partition"], order=["taken_at", "poll"],
-                        bucket=hour_bucket("taken_at"), folds={"last": Fold("max", F.col("offset"))})
+    merged, order = records.unionByName(moments), ["taken_at", "poll", "offset"]
+    ends = running_fold(merged, key=["topic", "partition"], order=order, bucket=even_ranges(records, order, range_rows),
+                        folds={"last": Fold("max", F.col("offset"))})
     ends = ends.filter("poll = 1").select("topic", "partition", "taken_at", (F.col("last") + 1).alias("end_offset"))
     return polls.join(ends, ["topic", "partition", "taken_at"]).select(
         "group_id", "topic", "partition", "taken_at", "committed", "end_offset",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from keyedflow.functions.text import utf8
 from keyedflow.operators import keyed
-from keyedflow.operators.running import Fold, hour_bucket, running_fold
+from keyedflow.operators.running import RANGE_ROWS, Fold, even_ranges, running_fold
 from keyedflow.operators.tables import latest_by_key
 from keyedflow.session import job, run_dir
 from keyedflow.sources.logs import ENVELOPE, read_records, read_table, write_topic
@@ -55,12 +55,12 @@ def compact_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 @job
-def profile_validity_intervals(spark: SparkSession, tables_dir: str, bucket_hours: int = 24) -> DataFrame:
+def profile_validity_intervals(spark: SparkSession, tables_dir: str, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Each profile version with the span it was in force: [valid_from, valid_to)."""
     recs = read_table(spark, tables_dir, "user_profiles").select(
         "key", "value", "partition", "offset", "timestamp").filter(F.col("key").isNotNull())
     folded = running_fold(recs, key=["key"], order=["timestamp", "offset"],
-                          bucket=hour_bucket("timestamp", bucket_hours),
+                          bucket=even_ranges(recs, ["timestamp", "offset"], range_rows),
                           folds={"valid_to": Fold("next", F.col("timestamp"))}, distinct=True)
     return folded.select(utf8("key").alias("user"), "partition", "offset",
                          utf8("value").alias("profile"), F.col("timestamp").alias("valid_from"),
@@ -115,14 +115,14 @@ def purchase_enrichment_inner(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(inner)
 
 
-def enrich_as_of(facts: DataFrame, updates: DataFrame, bucket_hours: int = 24,
+def enrich_as_of(facts: DataFrame, updates: DataFrame, range_rows: int = RANGE_ROWS,
                  distinct: bool = False) -> DataFrame:
     """Each fact with the table row as it stood at the fact's timestamp.
 
     Facts and table updates are merged into one stream per key ordered by
     (timestamp, side, offset), updates first on equal timestamps; the last
     update before each fact (a tombstone included) decides. The running "last"
-    is computed in day buckets with a carry, so a hot key is not one task.
+    is computed in ranges of even size with a carry, so a hot key is not one task.
     """
     u = updates.select("key", "timestamp", "offset", "partition", F.lit(0).alias("_side"),
                        F.struct(F.col("value").alias("v")).alias("_update"),
@@ -132,7 +132,7 @@ def enrich_as_of(facts: DataFrame, updates: DataFrame, bucket_hours: int = 24,
                      F.col("value").alias("_fact"))
     merged = u.unionByName(f)
     folded = running_fold(merged, key=["key"], order=["timestamp", "_side", "offset"],
-                          bucket=hour_bucket("timestamp", bucket_hours),
+                          bucket=even_ranges(merged, ["timestamp", "_side", "offset"], range_rows),
                           folds={"_state": Fold("last", F.col("_update"))}, distinct=distinct)
     out = folded.filter(F.col("_side") == 1)
     profile = F.col("_state")["v"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from keyedflow.functions.text import print_or_null, utf8, words_of
 from keyedflow.operators.keyed import count_by_key, flat_map_values
-from keyedflow.operators.running import Fold, hour_bucket, running_fold
+from keyedflow.operators.running import RANGE_ROWS, Fold, even_ranges, running_fold
 from keyedflow.session import job, run_dir
 from keyedflow.sources.logs import distinct_records, envelope, read_table, write_topic
 
@@ -46,15 +46,15 @@ def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def word_count_changelog(spark: SparkSession, tables_dir: str, bucket_hours: int = 1) -> DataFrame:
+def word_count_changelog(spark: SparkSession, tables_dir: str, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Running count of each word after every occurrence.
 
-    Occurrences are ordered by (timestamp, partition, offset, position). Hour
-    buckets of the timestamp split a frequent word over many tasks.
+    Occurrences are ordered by (timestamp, partition, offset, position). Ranges of
+    ``range_rows`` records split a frequent word over many tasks.
     """
     log = read_table(spark, tables_dir, "text_lines").select("partition", "offset", "value", "timestamp")
     folded = running_fold(tokens(log), key=["word"], order=["timestamp", "partition", "offset", "position"],
-                          bucket=hour_bucket("timestamp", bucket_hours),
+                          bucket=even_ranges(log, ["timestamp", "partition", "offset"], range_rows),
                           folds={"count": Fold("count")}, distinct=True)
     return folded.select("partition", "offset", F.col("position").cast("int").alias("position"),
                          "word", "count")
@@ -124,7 +124,8 @@ def dense_offsets(df: DataFrame, out_partition: str, order: list, bucket) -> Dat
 
 @job
 def publish_unkeyed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                    partitions: int = 4, topic: str = "word-count-archive") -> DataFrame:
+                    partitions: int = 4, topic: str = "word-count-archive",
+                    range_rows: int = RANGE_ROWS) -> DataFrame:
     """Republish every text line as an unkeyed record into a new topic folder.
 
     Records are spread over ``partitions`` by a hash of their source id; each
@@ -134,8 +135,9 @@ def publish_unkeyed(spark: SparkSession, tables_dir: str, out_dir: str | None =
     recs = _lines(spark, tables_dir, "value", "timestamp")
     placed = recs.withColumn("new_partition",
                              F.pmod(F.xxhash64("partition", "offset"), F.lit(partitions)).cast("int"))
-    numbered = dense_offsets(placed, "new_partition", ["timestamp", "partition", "offset"],
-                             hour_bucket("timestamp"))
+    order = ["timestamp", "partition", "offset"]
+    numbered = dense_offsets(placed, "new_partition", order, even_ranges(
+        read_table(spark, tables_dir, "text_lines"), order, range_rows))
     rows = numbered.select(*envelope(F.lit(None).cast("binary"), F.col("value"), topic,
                                      F.col("new_partition"), F.col("new_offset"), F.col("timestamp")))
     write_topic(rows, f"{out}/{topic}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions.json import json_object
 from keyedflow.operators import keyed
 from keyedflow.operators.columns import evaluate_once
-from keyedflow.operators.running import Fold, hour_bucket, offset_bucket, running_fold
+from keyedflow.operators.running import Fold, even_ranges, offset_bucket, running_fold
 from keyedflow.operators.schemas import validation_reason
 
 
@@ -77,7 +77,7 @@ def test_retraction_changelog_counts(spark):
     df = spark.createDataFrame([(t0 + dt.timedelta(hours=i), 0, i, u, c) for i, (u, c) in enumerate(moves)],
                                "timestamp timestamp, partition int, offset bigint, user string, colour string")
     log = keyed.retraction_changelog(df, "user", "colour", ["timestamp", "partition", "offset"],
-                                     hour_bucket("timestamp"))
+                                     even_ranges(df, ["timestamp", "offset"], 2))
     got = [(r["offset"], r["step"], r["colour"], r["count"]) for r in log.orderBy("offset", "step").collect()]
     assert got == [(0, 1, "blue", 1), (1, 1, "green", 1), (2, 0, "blue", 0), (2, 1, "red", 1),
                    (3, 1, "red", 2), (4, 0, "red", 1), (4, 1, "red", 2)]
