@@ -13,8 +13,6 @@ self-describing JSON envelopes.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from keyedflow.functions.avro_binary import Field, decoder, encoder, spark_type
@@ -315,48 +313,3 @@ def compatibility(registry: DataFrame) -> DataFrame:
 def schema_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reader/writer compatibility of every ordered pair of registered versions."""
     return compatibility(read_table(spark, tables_dir, "schema_registry"))
-
-
-class SchemaRefused(ValueError):
-    """A batch's schema cannot read the rows already stored."""
-
-
-def can_read(reader_text: str, writer_text: str) -> bool:
-    """Whether records written with ``writer_text`` can be read with ``reader_text``."""
-    from keyedflow.functions.avro_binary import parse_record_schema
-    from keyedflow.operators.schemas import readable
-
-    try:
-        _, reader = parse_record_schema(reader_text)
-        _, writer = parse_record_schema(writer_text)
-    except (ValueError, KeyError, TypeError, json.JSONDecodeError):
-        return False
-    wnames = {w.name: w for w in writer}
-    return all((f.name in wnames and readable(wnames[f.name].type, f.type))
-               or (f.name not in wnames and f.has_default) for f in reader)
-
-
-def _stored_schemas(spark: SparkSession, store_dir: str) -> list[tuple[int, str]]:
-    from keyedflow.sources.tables import exists
-
-    if not exists(spark, f"{store_dir}/_schemas/_SUCCESS"):
-        return []
-    rows = spark.read.parquet(f"{store_dir}/_schemas").orderBy("n").collect()
-    return [(int(r["n"]), r["schema"]) for r in rows]
-
-
-def gated_append(spark: SparkSession, store_dir: str, batch: DataFrame, schema_text: str) -> DataFrame:
-    """Append ``batch`` under ``schema_text`` only if that schema reads every
-    schema already used by the store; then read all rows under it.
-
-    A refused batch raises ``SchemaRefused`` and writes nothing.
-    """
-    used = _stored_schemas(spark, store_dir)
-    for _, old in used:
-        if not can_read(schema_text, old):
-            raise SchemaRefused("the new schema cannot read rows already stored")
-    write_avro(batch, f"{store_dir}/data", schema_text, mode="append")
-    n = used[-1][0] + 1 if used else 0
-    spark.createDataFrame([(n, schema_text)], "n int, schema string") \
-        .write.mode("append").parquet(f"{store_dir}/_schemas")
-    return read_avro(spark, f"{store_dir}/data", schema_text)
