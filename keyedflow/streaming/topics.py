@@ -78,14 +78,9 @@ def start_balance_topic(spark: SparkSession, source: str, out: str, checkpoint:
 
 def start_colour_count_topic(spark: SparkSession, user_topic: str, out: str, table_dir: str, checkpoint: str,
                              max_files: int | None = None, trigger: dict = CAUGHT_UP) -> StreamingQuery:
-    """Keep the user-to-colour table and publish the count of every colour after each batch.
-
-    A user's new choice changes two colours, so the counts come from the table, as
-    an aggregate that sends one row per colour and task.
-    """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = jobs.read_colour_counts(batch.sparkSession, table_dir)
-        publish_totals(counts.select(F.col("colour").alias("key"), big_endian(F.col("count")).alias("value")),
+    """Count the users per colour and publish the count of every colour that a batch changed."""
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        publish_totals(changed.select(F.col("colour").alias("key"), big_endian(F.col("count")).alias("value")),
                        batch_id, f"{out}/{COLOUR_COUNTS}", COLOUR_COUNTS)
 
     return jobs.start_colour_stage_two(spark, user_topic, table_dir, checkpoint, max_files, trigger, then=publish)
