@@ -17,6 +17,7 @@ import struct
 import sys
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F, types as T
@@ -183,29 +184,125 @@ def decoded_struct_type(writers: dict[int, list[Field]]) -> T.StructType:
                         + [T.StructField(n, t) for n, t in seen.items()])
 
 
-_PRIMITIVE_ARROW = {
-    "boolean": pa.bool_(), "int": pa.int32(), "long": pa.int64(), "float": pa.float32(),
-    "double": pa.float64(), "binary": pa.binary(), "string": pa.string(), "integer": pa.int32(),
-}
+class _Columns:
+    """The bodies of a batch, read field by field: where each body's next byte is, and whether it is valid so far."""
+
+    def __init__(self, bodies: pa.Array):
+        offsets = np.frombuffer(bodies.buffers()[1], np.int32)[bodies.offset:bodies.offset + len(bodies) + 1].astype(np.int64)
+        held = bodies.buffers()[2]
+        # Eight more bytes let a number be looked up at the very end; whether it fits is checked apart.
+        self.data = np.append(np.frombuffer(held or b"", np.uint8)[:offsets[-1]], np.zeros(8, np.uint8))
+        self.at, self.end = offsets[:-1].copy(), offsets[1:]
+        self.valid = np.ones(len(bodies), bool) if not bodies.null_count else bodies.is_valid().to_numpy(zero_copy_only=False)
+
+    def long(self, rows: np.ndarray) -> np.ndarray:
+        """A zigzag number of up to ten bytes for each of the rows."""
+        found, more = np.zeros(len(rows), np.uint64), np.flatnonzero(self.valid[rows])
+        for shift in range(0, 70, 7):
+            here = rows[more]
+            short = self.at[here] >= self.end[here]
+            self.valid[here[short]] = False
+            more, here = more[~short], here[~short]
+            byte = self.data[self.at[here]]
+            self.at[here] += 1
+            if shift == 63:
+                self.valid[here[byte > 1]] = False
+            found[more] |= (byte & np.uint8(0x7F)).astype(np.uint64) << np.uint64(shift)
+            more = more[byte > 0x7F]
+            if not len(more):
+                break
+        return (found >> np.uint64(1)).astype(np.int64) ^ -(found & np.uint64(1)).astype(np.int64)
+
+    def fixed(self, rows: np.ndarray, kind: str) -> np.ndarray:
+        size = np.dtype(kind).itemsize
+        self.valid[rows] &= self.at[rows] + size <= self.end[rows]
+        start = np.where(self.valid[rows], self.at[rows], 0)
+        self.at[rows] += size
+        return self.data[start[:, None] + np.arange(size)].view(kind)[:, 0]
+
+    def text(self, rows: np.ndarray, string: bool) -> pa.Array:
+        size = self.long(rows)
+        self.valid[rows] &= (size >= 0) & (size <= self.end[rows] - self.at[rows])
+        size = np.where(self.valid[rows], size, 0)
+        ends = np.cumsum(size)
+        held = self.data[np.arange(size.sum()) + np.repeat(self.at[rows] - ends + size, size)]
+        self.at[rows] += size
+        found = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(held)])
+        if not string:
+            return found
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:  # some bytes aren't UTF-8
+            return pa.array([raw.decode("utf-8", "replace") for raw in found.to_pylist()], pa.string())
+
+    def value(self, rows: np.ndarray, kind: str) -> pa.Array:
+        if kind == "null":
+            return pa.nulls(len(rows))
+        if kind in ("string", "bytes"):
+            return self.text(rows, kind == "string")
+        if kind in ("float", "double"):
+            return pa.array(self.fixed(rows, "<f4" if kind == "float" else "<f8"))
+        if kind == "boolean":
+            found = self.fixed(rows, "u1")
+            self.valid[rows] &= found <= 1
+            return pa.array(found == 1)
+        found = self.long(rows)
+        if kind == "int":
+            self.valid[rows] &= found == found.astype(np.int32)
+            found = found.astype(np.int32)
+        return pa.array(found)
+
+
+def decode_columns(bodies: pa.Array, fields: list[Field]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """Which bodies are valid, and the values of every field; those of invalid bodies mean nothing."""
+    read, found = _Columns(bodies), {}
+    every = np.arange(len(bodies))
+    for field in fields:
+        if not isinstance(field.type, list):
+            found[field.name] = read.value(every, field.type)
+            continue
+        branch, parts, places = read.long(every), [], []
+        read.valid &= (branch >= 0) & (branch < len(field.type))
+        for i, kind in enumerate(field.type):
+            rows = np.flatnonzero((branch == i) & read.valid)
+            parts.append(read.value(rows, kind).cast(_ARROW_OF[spark_type(field.type).typeName()]))
+            places.append(rows)
+        at = np.full(len(bodies), -1)
+        at[np.concatenate(places)] = np.arange(sum(map(len, places)))
+        found[field.name] = pa.concat_arrays(parts).take(pa.array(at, mask=at < 0))
+    return read.valid & (read.at == read.end), found
+
+
+_ARROW_OF = {"boolean": pa.bool_(), "integer": pa.int32(), "long": pa.int64(), "bigint": pa.int64(), "float": pa.float32(),
+             "double": pa.float64(), "binary": pa.binary(), "string": pa.string()}
 
 
 def decoder(writers: dict[int, list[Field]]):
     """An Arrow UDF (schema_id, body) -> struct of decoded fields and ``_ok``.
 
+    The bodies of one schema are read field by field, for all rows of a batch at a time.
     Arrow arrays keep a NaN apart from a missing value.
     """
     out_type = decoded_struct_type(writers)
-    arrow_type = pa.struct([(f.name, _PRIMITIVE_ARROW[{"bigint": "long"}.get(f.dataType.typeName(), f.dataType.typeName())])
-                            for f in out_type.fields])
+    kinds = {f.name: _ARROW_OF[f.dataType.typeName()] for f in out_type.fields if f.name != "_ok"}
 
     @F.arrow_udf(out_type)
     def decode(schema_id: pa.Array, body: pa.Array) -> pa.Array:
-        rows = []
-        for sid, buf in zip(schema_id.to_pylist(), body.to_pylist()):
-            known = sid in writers and buf is not None
-            record = decode_body(buf, writers[sid]) if known else None
-            rows.append({"_ok": record is not None, **(record or {})})
-        return pa.array(rows, arrow_type)
+        ids = schema_id.fill_null(-1).to_numpy(zero_copy_only=False)
+        valid, places = np.zeros(len(ids), bool), []
+        columns: dict[str, list[pa.Array]] = {name: [] for name in kinds}
+        for sid, fields in writers.items():
+            rows = np.flatnonzero(ids == sid)
+            valid[rows], found = decode_columns(body.take(pa.array(rows)), fields)
+            places.append(rows)
+            for name, kind in kinds.items():
+                columns[name].append(found[name].cast(kind) if name in found else pa.nulls(len(rows), kind))
+        at = np.full(len(ids), -1)
+        if places:
+            at[np.concatenate(places)] = np.arange(sum(map(len, places)))
+        order = pa.array(at, mask=~valid)
+        return pa.StructArray.from_arrays([pa.array(valid), *(pa.concat_arrays(parts).take(order) for parts in columns.values())],
+                                          names=["_ok", *columns])
 
     return decode
 
