@@ -15,16 +15,6 @@ def partition_bounds(log: DataFrame) -> DataFrame:
         F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Larger inputs are returned as they are, leaving the join to a shuffle
-    (with AQE's skew handling).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_bounds(positions: DataFrame, bounds: DataFrame) -> DataFrame:
     """Positions with the first and end offsets of their partition (null when empty).
 
@@ -42,11 +32,11 @@ def lag(positions: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def reset(positions: DataFrame, bounds: DataFrame, shift: int = -2,
-          mode: str = "shift") -> DataFrame:
+          mode: str = "shift", keep: tuple[str, ...] = ()) -> DataFrame:
     """New committed positions: shifted (``mode='shift'``) or at the earliest offset.
 
     A shifted position is clamped into [first, end]; a partition with no
-    records keeps its position.
+    records keeps its position. ``keep`` may add the partition's ``first`` and ``end``.
     """
     p = with_bounds(positions, bounds)
     if mode == "earliest":
@@ -56,20 +46,22 @@ def reset(positions: DataFrame, bounds: DataFrame, shift: int = -2,
     else:
         raise ValueError(f"unknown reset mode {mode!r}")
     new = F.when(F.col("first").isNull(), F.col("committed")).otherwise(moved)
-    return p.select("group_id", "topic", "partition", "committed", new.alias("new_committed"))
+    return p.select("group_id", "topic", "partition", "committed", new.alias("new_committed"), *keep)
+
+
+#: Offsets of a log partition that a task of a replay gets at most.
+SPAN = 1 << 20
 
 
-def replay_from(records: DataFrame, starts: DataFrame, max_positions: int = 1_000_000) -> DataFrame:
+def replay_from(records: DataFrame, starts: DataFrame, span: int = SPAN) -> DataFrame:
     """Every record at or after each group's start position in its partition.
 
-    ``starts`` (group_id, topic, partition, start) is joined on (topic,
-    partition) with a range condition. Its rows are positions, so it is
-    broadcast after a size check; a shuffle join on (topic, partition) would
-    put a whole log partition into one task.
+    ``starts`` (group_id, topic, partition, start, end) gives where the partition ends,
+    too. Both sides are cut into spans of offsets and joined on these, so that a shuffle
+    never puts a whole log partition into one task. Spark sends ``starts`` to all tasks
+    instead where its size allows, which it knows if ``starts`` is a stored table.
     """
-    s = starts.select("group_id", F.col("topic").alias("s_topic"),
-                 F.col("partition").alias("s_partition"), "start")
-    s = bounded_broadcast(s, max_positions)
-    cond = ((records["topic"] == s["s_topic"]) & (records["partition"] == s["s_partition"])
-            & (records["offset"] >= s["start"]))
-    return records.join(s, cond, "inner").drop("s_topic", "s_partition", "start")
+    spans = starts.filter("start < end").select(
+        "group_id", "topic", "partition", "start", F.explode(F.expr(f"sequence(start div {span}, (end - 1) div {span})")).alias("span"))
+    return (records.withColumn("span", F.expr(f"offset div {span}")).join(spans, ["topic", "partition", "span"])
+            .filter("offset >= start").select("group_id", *records.columns))

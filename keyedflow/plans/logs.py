@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyedflow.functions.records import header_text, record_id
 from keyedflow.functions.text import utf8
-from keyedflow.operators.offsets import lag, partition_bounds, replay_from, reset
+from keyedflow.operators.offsets import SPAN, lag, partition_bounds, replay_from, reset
 from keyedflow.operators.running import RANGE_ROWS, Fold, even_ranges, running_fold
 from keyedflow.session import job, run_dir
-from keyedflow.sources.tables import merge_by_id
+from keyedflow.sources.tables import merge_by_id, stored
 from keyedflow.sources.logs import (
     RECORD_ID, all_logs, distinct_records, read_records, read_table,
 )
@@ -87,14 +87,13 @@ def reset_positions(spark: SparkSession, tables_dir: str, shift: int = -2,
 
 
 @job
-def replay_from_position(spark: SparkSession, tables_dir: str, shift: int = -2) -> DataFrame:
+def replay_from_position(spark: SparkSession, tables_dir: str, shift: int = -2, span: int = SPAN) -> DataFrame:
     """Backfill: per group, every record from its reset position to the log end."""
-    starts = reset(_positions(spark, tables_dir), _bounds(spark, tables_dir), shift)
-    starts = starts.select("group_id", "topic", "partition", F.col("new_committed").alias("start"))
+    starts = reset(_positions(spark, tables_dir), _bounds(spark, tables_dir), shift, keep=("end",)).select(
+        "group_id", "topic", "partition", F.col("new_committed").alias("start"), "end")
+    starts = stored(starts, f"{run_dir(spark, 'replay_from_position')}/starts")
     recs = all_logs(spark, tables_dir, "topic", "partition", "offset", "key", "value")
-    # The start positions are broadcast, so the range join runs where the logs
-    # are read; only replayed records then cross the de-duplication shuffle.
-    out = replay_from(recs, starts).distinct()
+    out = replay_from(recs, starts, span).distinct()
     return out.select("group_id", "topic", "partition", "offset",
                       utf8("key").alias("key"), utf8("value").alias("value"))
 

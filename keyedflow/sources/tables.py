@@ -41,6 +41,12 @@ def committed_versions(spark: SparkSession, store_dir: str) -> list[tuple[int, s
     return sorted(out)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """The rows written to ``path`` and read back: computed once, and of a size that Spark knows."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def merge_by_id(spark: SparkSession, rows: DataFrame, table_dir: str, id_cols: list[str]) -> int:
     """Append the rows whose id the table does not hold yet; returns rows added.
 
