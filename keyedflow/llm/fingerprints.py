@@ -25,6 +25,8 @@ from keyedflow.session import job
 WINDOW = 7
 SIGNATURE_LENGTH = 64
 LEAST_BLOCK = 3
+#: Repetitive texts can have very many chunks; the last character stands for all from here on.
+MOST_CHARACTERS = 2 * SIGNATURE_LENGTH
 #: A likeness needs this many signature characters in a row in common.
 COMMON_RUN = 5
 ALPHABET = np.frombuffer((string.ascii_letters + string.digits + "+/").encode(), np.uint8)
@@ -59,7 +61,10 @@ def _signature(raw: np.ndarray, block: int) -> bytes:
         carried = sums[-1]
     out.append(np.array([carried] if carried else [], np.uint64))
     with np.errstate(over="ignore"):
-        return ALPHABET[np.concatenate(out) * _MIX >> np.uint64(58)].tobytes()
+        chunks = np.concatenate(out)
+        if len(chunks) > MOST_CHARACTERS:
+            chunks = np.append(chunks[:MOST_CHARACTERS - 1], chunks[MOST_CHARACTERS - 1:].sum())
+        return ALPHABET[chunks * _MIX >> np.uint64(58)].tobytes()
 
 
 def fingerprint(text: bytes) -> str:
@@ -127,7 +132,7 @@ def in_order_with_next(texts: DataFrame) -> DataFrame:
     order = F.coalesce("doc_id", F.lit(-(1 << 63)))
     ids = texts.select(order.alias("at"))
     shares = [k / n_runs for k in range(1, n_runs)] or [0.5]
-    cuts = ids.agg(F.percentile_approx("at", F.lit(shares), F.lit(10 * n_runs))).first()[0] or []
+    cuts = ids.agg(F.percentile_approx("at", F.lit(shares), F.lit(10 * n_runs))).first()[0] or [0]
     cut = Bucketizer(splits=[-float("inf"), *sorted({float(c) for c in cuts}), float("inf")],
                      inputCol="at", outputCol="run")
     firsts = {int(r["run"]): r["at"] for r in cut.transform(ids).groupBy("run").agg(F.min("at").alias("at")).collect()}
@@ -176,6 +181,7 @@ def edit_resistance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well fingerprints survive an edit that replaces the second half of a document.
 
     The second half of each text gives way to as much of the next document's start.
+    Repeated rows follow one another; an empty table gives no rows, other columns are ignored.
     ``near_edited`` is the likeness to the edited text, ``near_next`` to the next one.
     """
     texts = corpus.texts(corpus.table(spark, tables_dir, "documents"))

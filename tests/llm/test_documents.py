@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -181,6 +182,32 @@ def test_signature_does_not_depend_on_block_size(monkeypatch):
     assert fingerprints._signature(raw, 3000) == whole
 
 
+def test_fingerprints_of_repetitive_texts_stay_short(spark):
+    texts = ["=-" * 500_000, "=-" * 499_000 + "end", "ab" * 500_000, "\n" * 1_000_000]
+    prints = [fingerprints.fingerprint(text.encode()) for text in texts]
+    assert max(map(len, prints)) < 3 * fingerprints.MOST_CHARACTERS
+    row = spark.createDataFrame([prints], "a string, b string, c string, d string")
+    started = time.monotonic()
+    row.select(*(fingerprints.likeness(F.col("a"), F.col(c)) for c in "abcd")).first()
+    assert time.monotonic() - started < 5  # planning included
+
+
+def test_edit_resistance_of_documents_and_of_an_empty_table(spark, tmp_path):
+    texts = ["", None, "same text", "same text", LONG, "é" * 90]
+    frame(spark, texts).write.parquet(f"{tmp_path}/some/documents.parquet")
+    got = {r.doc_id: r for r in fingerprints.edit_resistance(spark, f"{tmp_path}/some").collect()}
+    for i, text in enumerate(texts):
+        text, following = text or "", texts[(i + 1) % len(texts)] or ""
+        half = len(text) // 2
+        edited = (text[:len(text) - half] + following[:half]).encode()
+        assert got[i].edited_sha256 == hashlib.sha256(edited).hexdigest() and got[i].n_chars == len(text)
+        assert got[i].fingerprint == fingerprints.fingerprint(text.encode())
+        assert got[i].edited_fingerprint == fingerprints.fingerprint(edited) and 0 <= got[i].near_edited <= 1
+    assert got[2].near_next == got[0].near_next == 1
+    frame(spark, []).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert fingerprints.edit_resistance(spark, f"{tmp_path}/none").count() == 0
+
+
 @pytest.mark.parametrize("ids", [[*range(50)], [7 * i - 100 for i in range(50)], [3]])
 def test_each_document_meets_the_next(spark, ids):
     texts = [f"text {i}" for i in ids]
