@@ -159,6 +159,29 @@ def purchase_enrichment_as_of(spark: SparkSession, tables_dir: str, out_dir: str
     return stored
 
 
+@job
+def user_erasure(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both user logs without the personal data of deleted users.
+
+    A user's last deletion erases their earlier profile records, by offset, and the
+    purchases made up to its time. The deletion itself stays, so that readers learn of
+    it, as does what a user who came back did later. The logs are written anew as
+    tables of the output folder, on which the job can run again. Deletions are one row
+    per user; a user with very many purchases is a skewed join, which Spark splits.
+    """
+    out = out_dir or run_dir(spark, "user_erasure")
+    profiles, purchases = (read_records(spark, tables_dir, name, "key", "value", "timestamp") for name in ("user_profiles", "user_purchases"))
+    deletions = latest_by_key(_profiles(spark, tables_dir).filter("value is null"), ["key"], ["offset"], ["offset", "timestamp"]).select(
+        F.col("key").alias("deleted"), F.col("offset").alias("last_offset"), F.col("timestamp").alias("last_time"))
+    kept = []
+    for name, log, stays in (("user_profiles", profiles, "offset >= last_offset"), ("user_purchases", purchases, "timestamp > last_time")):
+        left = log.join(deletions, log["key"] == deletions["deleted"], "left").filter(f"deleted is null or {stays}")
+        path = f"{out}/{name}.parquet"
+        write_topic(left.select(*ENVELOPE, F.lit(0).alias("timestampType")), path, mode="overwrite")
+        kept.append(spark.read.parquet(path).select("topic", "partition", "offset", "timestamp", "key", "value"))
+    return kept[0].unionByName(kept[1])
+
+
 # SQL stating the expected result (DuckDB) for the changelog-to-table jobs above.
 _LAST_PROFILE_SQL = """
 last AS (
@@ -216,3 +239,13 @@ SELECT partition, "offset", decode(key) AS user, (profile IS NOT NULL) AS matche
             ELSE 'Purchase=' || decode(value) || ',UserInfo=null' END AS enriched
 FROM pick
 """
+
+USER_ERASURE_SQL = """
+WITH profiles AS (SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM user_profiles),
+buys AS (SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM user_purchases),
+gone AS (SELECT key AS deleted, max("offset") AS last_offset, arg_max(timestamp, "offset") AS last_time
+         FROM profiles WHERE key IS NOT NULL AND value IS NULL GROUP BY key)
+SELECT p.* FROM profiles p LEFT JOIN gone ON p.key = deleted WHERE deleted IS NULL OR "offset" >= last_offset
+UNION ALL
+SELECT b.* FROM buys b LEFT JOIN gone ON b.key = deleted WHERE deleted IS NULL OR timestamp > last_time
+"""
