@@ -51,16 +51,12 @@ def merge_by_id(spark: SparkSession, rows: DataFrame, table_dir: str, id_cols: l
     """Append the rows whose id the table does not hold yet; returns rows added.
 
     Rows sharing an id are copies, so a ``distinct`` stores them once (as a
-    hash aggregate), and re-running adds nothing.
+    hash aggregate), and re-running adds nothing. The number comes from the
+    files' own row counts, so the rows are neither cached nor computed twice.
     """
-    fresh = rows.distinct()
+    fresh, held = rows.distinct(), 0
     if exists(spark, f"{table_dir}/_SUCCESS"):
-        fresh = fresh.join(spark.read.parquet(table_dir).select(*id_cols), id_cols, "left_anti")
-    staged = fresh.persist()
-    try:
-        added = staged.count()
-        if added or not exists(spark, f"{table_dir}/_SUCCESS"):
-            staged.write.mode("append").parquet(table_dir)
-        return added
-    finally:
-        staged.unpersist()
+        stored = spark.read.parquet(table_dir)
+        fresh, held = fresh.join(stored.select(*id_cols), id_cols, "left_anti"), stored.count()
+    fresh.write.mode("append").parquet(table_dir)
+    return spark.read.parquet(table_dir).count() - held
