@@ -9,7 +9,6 @@ counted in Spark over a bounded sample of labelled rows.
 from __future__ import annotations
 
 import functools
-import math
 from collections import Counter
 
 import numpy as np
