@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,17 @@ ASIDE_WORDS = OTHER_TEXT_WORDS | set("""
 """.split())
 #: The same, but only outside an article, whose own header holds its title.
 HEADER_WORDS = {"header", "masthead"}
+#: Before such a word, these tell of an article's header.
+ARTICLE_WORDS = {"article", "content", "entry", "page", "post", "story"}
+#: Words that only tell what kind of part an element is. Within an article, "related-posts"
+#: is an aside, while "related-work" is one of its sections.
+PART_WORDS = set("""
+    area article articles bar block body bottom box button buttons card column container content cta entry group
+    icons inline inner item items js label left link links list main message page panel post posts reader right row
+    section site slot stories text thread title tools top unit user wrap wrapper zone
+""".split())
+#: Words that also head sections of articles.
+HEADING_WORDS = {"discussion"}
 #: Before another word, these tell of a part that the element has or lacks, not what it is.
 HAVING_WORDS = {"has", "have", "with", "no", "without"}
 #: Ids of sections within an article repeat their headings, save for these.
@@ -51,34 +63,57 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "dd", "dt", "td", "th", "figcaption"}
 ARTICLES = {"article", "main"}
 LANDMARKS = {"article", "main", "h1"}
+TITLES = {"h1", "h2"}
 #: Elements whose ids are made from their text.
 LABELS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt"}
 #: So many characters outside of links are prose.
 LEAST_PROSE = 25
 
-_attributes = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+# Tags are read as browsers do: a quote only counts where a value starts, comments may end at
+# once, and what is left open lasts to the end of the page. No part is tried twice, so a
+# page takes time in proportion to its length.
+_attributes = r"(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*+)?+)?+)*+"
 _markup = re.compile(
-    rf"<!--.*?(?:-->|$)|<svg(?=[\s/]){_attributes}(?<=/)>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
-    rf"|<(/?)([a-zA-Z][^\s/>]*)({_attributes})>|<[!?][^>]*>", re.S | re.I)
-_attribute = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<svg(?=[\s/]){_attributes}(?<=/)>"
+    rf"|<({RAW})(?=[\s/>]){_attributes}(?:>.*?(?:</\1(?=[\s/>])[^>]*(?:>|\Z)|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({_attributes})(?:>|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*(?:>|\Z)", re.S | re.I)
+_attribute = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*+))?+)?+")
+_ends_in_value = re.compile(r"=\s*[^\s\"'>][^\s>]*\Z")
 _word = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    """An element, and if it is marked as an aside, what it holds outside of asides within it.
+    """An element, with what it takes over from its parent, so that no text has to look up the tree.
 
-    ``region`` is the nearest marked element, itself included, or the page's root.
+    ``path`` numbers the element's path among those of the page. ``block`` is the nearest
+    element that is not inline, ``holder`` the nearest that is no paragraph either; both
+    may be the element itself. ``region`` is the nearest element marked as an aside, itself
+    included, or the page's root.
     """
 
-    __slots__ = ("tag", "path", "first", "last", "score", "parent", "region", "certain", "words", "kept", "prose", "holds")
+    __slots__ = ("tag", "path", "first", "last", "score", "parent", "region", "block", "holder", "linked", "paragraph",
+                 "inline", "article", "landmarks", "certain", "hidden", "heads", "words", "kept", "prose", "holds")
 
-    def __init__(self, tag, path, first, parent):
+    def __init__(self, tag: str, path: int, first: int, parent: Element | None):
         self.tag, self.path, self.first, self.last = tag, path, first, None
         self.score, self.parent, self.region = 0.0, parent, parent.region if parent else self
-
-    def mark(self, certain: bool, words: set[str]) -> None:
-        self.region, self.certain, self.words = self, certain, words
+        inner = parent is not None and tag in INLINE
+        self.block = parent.block if inner else self
+        self.holder = parent.holder if inner or parent and tag in PARAGRAPHS else self
+        self.linked = tag == "a" or self.holder is not self and parent.linked
+        self.paragraph = tag == "p" or inner and parent.paragraph
+        self.inline = (parent.inline if tag in parent.inline else parent.inline | {tag}) if inner else frozenset()
+        self.article = tag in ARTICLES or parent is not None and parent.article
+        self.landmarks = parent.landmarks if parent else frozenset()
+        if tag in LANDMARKS and tag not in self.landmarks:
+            self.landmarks |= {tag}
+
+    def mark(self, certain: bool, words: set[str], heads: bool = False) -> None:
+        """Start a region. It is ``hidden`` if it or one around it is certainly no part of an article."""
+        self.region, self.certain, self.words, self.heads = self, certain, words, heads
+        self.hidden = certain or self.parent is not None and self.parent.region.hidden
         self.kept, self.prose, self.holds = False, 0, set()
+        self.landmarks = frozenset({self.tag} & LANDMARKS)
 
     @property
     def aside(self) -> bool:
@@ -90,10 +125,12 @@ class Page:
 
     def __init__(self, source: str):
         self.pieces: list[str | None] = []
-        self.root = node = Element("", "", 0, None)
+        self.steps: dict[tuple[int, str], int] = {}
+        self.root = node = Element("", 0, 0, None)
         node.mark(False, set())
         node.kept = True
         self.elements, self.regions, self.owners, at = [node], [], [], 0
+        self.open = Counter()
         for found in _markup.finditer(source):
             self._text(source[at:found.start()], node)
             at = found.end()
@@ -104,79 +141,75 @@ class Page:
                 self.pieces.append(None)
             if closing:
                 node = self._close(node, tag)
-            elif tag not in EMPTY and not attributes.endswith("/"):
+            elif tag not in EMPTY and (not attributes.endswith("/") or _ends_in_value.search(attributes)):
                 node = self._open(node, tag, attributes)
         self._text(source[at:], node)
         while node:
             node.last, node = len(self.pieces), node.parent
         self._keep_wrappers()
-        for k, owner, linked in self.owners:
+        for k, owner in self.owners:
             if owner.aside:
                 self.pieces[k] = ""
             else:
-                self._score(len(self.pieces[k].strip()), linked, owner)
+                self._score(len(self.pieces[k].strip()), owner)
 
     def _open(self, node: Element, tag: str, attributes: str) -> Element:
-        if tag not in INLINE:  # ends a paragraph that was left open
-            top = node
-            while top.tag in INLINE or top.tag == "p":
-                if top.tag == "p":
-                    node = self._close(node, "p")
-                    break
-                top = top.parent
-        names = {kind.lower(): a or b or c for kind, a, b, c in _attribute.findall(attributes)} if attributes else {}
+        if tag not in INLINE and node.paragraph:  # ends a paragraph that was left open
+            node = self._close(node, "p")
+        names = {}
+        for name, a, b, c in _attribute.findall(attributes) if attributes else ():
+            names.setdefault(name.lower(), a or b or c)
         own = names.get("class") or names.get("id") or ""
-        name = re.sub(r"\d+", "", own.split()[0]) if own.split() else ""
-        parent = node
-        node = Element(tag, f"{node.path}/{tag}.{name}" if name else f"{node.path}/{tag}", len(self.pieces), node)
+        path = node.path
+        if tag not in INLINE:
+            name = re.sub(r"[\d/]+", "", own.split()[0]) if own.split() else ""
+            path = self.steps.setdefault((path, f"{tag}.{name}" if name else tag), len(self.steps) + 1)
+        parent, node = node, Element(tag, path, len(self.pieces), node)
+        self.open[tag] += 1
         words, role = _name_words(names, tag, parent) if own else set(), names.get("role", "").lower()
         if tag in ("html", "body") or tag in ARTICLES and not parent.region.words & OTHER_TEXT_WORDS:
             words = set()  # such names tell what a page or an article has
         if tag == "form" or role == "form":
             words.add("form")
         certain = tag in ASIDE_TAGS or role in ASIDE_ROLES
-        if (tag == "header" or words & HEADER_WORDS) and any(above.tag in ARTICLES for above in _up(parent)):
+        if (tag == "header" or words & HEADER_WORDS) and parent.article:
             words, certain = words - HEADER_WORDS, certain and tag != "header"
+        heads = "header" in words and not words & ASIDE_WORDS and bool(words & ARTICLE_WORDS)
         if certain or words & (ASIDE_WORDS | HEADER_WORDS):
-            node.mark(certain, words)
+            node.mark(certain and not (heads and tag == "header"), words, heads)
             self.regions.append(node)
         if tag not in INLINE:
             self.elements.append(node)
         return node
 
     def _close(self, node: Element, tag: str) -> Element:
-        """Close the innermost open ``tag`` and all within; an end without a start is ignored."""
-        match = next((above for above in _up(node) if above.tag == tag), None)
-        if match is None or match is self.root:
+        """Close the innermost open ``tag`` and all within; an end without a start is ignored.
+
+        So is the end of an inline element around the current block.
+        """
+        if tag not in node.inline if tag in INLINE else not self.open[tag]:
             return node
-        while node is not match:
-            node.last, node = len(self.pieces), node.parent
-        match.last = len(self.pieces)
-        return match.parent
+        while True:
+            node.last = len(self.pieces)
+            self.open[node.tag] -= 1
+            if node.tag == tag:
+                return node.parent
+            node = node.parent
 
-    def _text(self, text: str, node: Element) -> None:
+    def _text(self, text: str, owner: Element) -> None:
         if not text:
             return
-        owner, linked = node, False
-        while node.parent and (node.tag in INLINE or node.tag in PARAGRAPHS):
-            linked, node = linked or node.tag == "a", node.parent
-        self.owners.append((len(self.pieces), owner, linked))
+        self.owners.append((len(self.pieces), owner))
         self.pieces.append(text)
         if length := len(text.strip()):
-            region = owner.region
-            region.prose += 0 if linked else length
-            while owner and owner.region is region:
-                if owner.tag in LANDMARKS:
-                    region.holds.add(owner.tag)
-                owner = owner.parent
-
-    def _score(self, credit: float, linked: bool, node: Element) -> None:
-        while node.parent and (node.tag in INLINE or node.tag in PARAGRAPHS):
-            node = node.parent
-        credit = -credit if linked else credit
+            owner.region.prose += 0 if owner.linked else length
+            owner.region.holds |= owner.landmarks
+
+    def _score(self, credit: float, owner: Element) -> None:
+        credit, node = -credit if owner.linked else credit, owner.holder
         for _ in range(3):
             node.score += credit
-            credit, node = credit / 2, node.parent
+            credit, node = credit / 2, node.parent and node.parent.block
             if node is None:
                 break
 
@@ -185,7 +218,7 @@ class Page:
         free = self.root
 
         def wraps(region: Element) -> bool:
-            if region.prose <= free.prose or any(above.certain for above in _regions(region)):
+            if region.prose <= free.prose or region.hidden:
                 return False
             if region.holds & {"h1", "main"} - free.holds:
                 return True
@@ -197,9 +230,11 @@ class Page:
         around = max(filter(wraps, self.regions), default=free, key=lambda region: (
             bool(region.holds & {"h1", "main"} or not region.words & OTHER_TEXT_WORDS), region.prose))
         for region in self.regions:
-            if region.path == around.path and not any(above.certain for above in _regions(region)):
-                for above in _regions(region):
-                    above.kept = True
+            same = region.path == around.path and region.tag == around.tag
+            titles = region.heads and "h1" in region.holds - free.holds - around.holds
+            if (same or titles) and not region.hidden:
+                while not region.kept:
+                    region.kept, region = True, region.parent.region
 
     def best(self) -> tuple[Element, Element]:
         """The container with most prose, and the one that also holds its title and the prose beside it.
@@ -213,7 +248,7 @@ class Page:
         return best, self._with_neighbours(best)
 
     def _with_neighbours(self, best: Element) -> Element:
-        shown = [(k, _is_title(owner), linked, len(self.pieces[k].strip())) for k, owner, linked in self.owners
+        shown = [(k, owner.block.tag in TITLES, owner.linked, len(self.pieces[k].strip())) for k, owner in self.owners
                  if not owner.aside and self.pieces[k].strip()]
         start, end = (bisect_left(shown, (at,)) for at in (best.first, best.last))
         untitled = any(heads for _, heads, _, _ in shown[:start]) and not any(heads for _, heads, _, _ in shown[start:end])
@@ -233,14 +268,32 @@ class Page:
                 break
         return whole
 
+    def path_of(self, element: Element) -> str:
+        """The tags and classes from the page's root to the element, without inline elements."""
+        return "".join(f"/{step}" for step in reversed([*self._steps_to(element.path)]))
+
+    def _steps_to(self, path: int):
+        around = {below: above_and_step for above_and_step, below in self.steps.items()}
+        while path:
+            path, step = around[path]
+            yield step
+
+    def _number_of(self, path: str | None) -> int | None:
+        """The number of a path that some element of the page has, else None."""
+        number = None if path is None else 0
+        for step in (path or "").split("/")[1:]:
+            number = self.steps.get((number, step))
+        return number
+
     def text(self, path: str | None) -> str:
         """The blocks within all elements on ``path``; by the page's own best container if it has none there.
 
         A page whose prose lies on ``path`` also gives the title and the prose beside it.
         """
-        chosen = [e for e in self.elements if e.path == path and not e.aside]
+        number = self._number_of(path)
+        chosen = [e for e in self.elements if e.path == number and not e.aside]
         best, whole = self.best()
-        if not chosen or best.path == path:
+        if not chosen or best.path == number:
             chosen = [e for e in self.elements if e.path == whole.path and not e.aside]
         blocks, end = [], 0
         for e in chosen:
@@ -256,30 +309,23 @@ def _up(node: Element | None):
         node = node.parent
 
 
-def _is_title(node: Element) -> bool:
-    while node.tag in INLINE:
-        node = node.parent
-    return node.tag in ("h1", "h2")
-
-
-def _regions(node: Element | None):
-    """The marked elements from ``node`` up, and the root."""
-    while node:
-        yield node.region
-        node = node.region.parent
-
-
 def _name_words(names: dict[str, str], tag: str, parent: Element) -> set[str]:
-    """The words of an element's class and id that tell what it is."""
+    """The words of an element's class and id that tell what it is.
+
+    Within an article, only names that say nothing else count.
+    """
     kind, label = names.get("class") or "", names.get("id") or ""
-    words = [word.lower() for word in _word.findall(kind)]
-    ids = [word.lower() for word in _word.findall(label)]
     if tag in LABELS or tag in INLINE and parent.tag in LABELS:
-        ids = []
-    elif (tag == "section" or "section" in words) and any(above.tag in ARTICLES for above in _up(parent)):
-        ids = ids if label.lower() in SECTION_IDS else []
-    words += ["", *ids]
-    return {word for before, word in zip(["", *words], words) if before not in HAVING_WORDS}
+        label = ""
+    elif parent.article and (tag == "section" or "section" in kind.lower()) and label.lower() not in SECTION_IDS:
+        label = ""
+    told = set()
+    for name in [*kind.split(), *label.split()]:
+        words = [word.lower() for word in _word.findall(name) if len(word) > 1]
+        if parent.article and not set(words) <= (ASIDE_WORDS | HEADER_WORDS | PART_WORDS) - HEADING_WORDS:
+            continue
+        told.update(word for before, word in zip(["", *words], words) if before not in HAVING_WORDS)
+    return told
 
 
 def host_of(url: Column) -> Column:
@@ -293,12 +339,16 @@ def _each(parts, schema, row):
                           schema, lambda row: len(row[-1] or ""))
 
 
+def _vote(host: str, source: str) -> tuple[str, str]:
+    page = Page(source)
+    return host, page.path_of(page.best()[1])
+
+
 def host_paths(pages: DataFrame) -> DataFrame:
     """(host, path): the container path that most pages of a host prefer, from (host, html)."""
     schema = pa.schema([("host", pa.string()), ("path", pa.string())])
     votes = (pages.filter("host is not null").select("host", "html")
-             .mapInArrow(lambda parts: _each(parts, schema, lambda host, source: (host, Page(source).best()[1].path)),
-                         "host string, path string"))
+             .mapInArrow(lambda parts: _each(parts, schema, _vote), "host string, path string"))
     return (votes.groupBy("host", "path").count().groupBy("host")
             .agg(F.max_by("path", F.struct("count", "path")).alias("path")))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from keyedflow.llm import html_text, url_filter
@@ -123,3 +125,44 @@ def test_captions_and_formulas_are_kept():
                '<annotation encoding="application/x-tex">x^2=4</annotation></semantics></math>')
     page = f'<article><p>If {formula}, then</p><figure><img src="a.png"><figcaption>Figure 1: A curve.</figcaption></figure></article>'
     assert html_text.Page(page).text(None) == "If x2=4, then Figure 1: A curve."
+
+
+@pytest.mark.parametrize("header", ['div class="entry-header"', 'div class="page-header"', 'header class="post-header"'])
+def test_title_in_a_header_block_is_kept_without_an_article_element(header):
+    end = header.split()[0]
+    page = (f'<div class="site-header"><h2>Daily News</h2></div><div class="post"><{header}><h1>Title</h1></{end}>'
+            f'<div class="entry"><p>{PROSE * 3}</p></div></div>')
+    assert html_text.Page(page).text(None) == f"Title {PROSE * 3}".strip()
+
+
+@pytest.mark.parametrize("name, kept", [
+    ("discussion", True), ("related-work", True), ("social-history", True), ("search-result", True),
+    ("related-posts", False), ("comments", False), ("ad ad-300x250", False), ("newsletterSignup", False), ("share-buttons", False),
+])
+def test_only_whole_names_remove_parts_of_an_article(name, kept):
+    page = f'<article><h1>T</h1><p>{PROSE}</p><div class="{name}"><p>Part.</p></div></article>'
+    assert html_text.Page(page).text(None) == f"T {PROSE}{'Part.' if kept else ''}".strip()
+
+
+@pytest.mark.parametrize("markup", [
+    "<a title=Bob's>", '<img alt="a 5" disc" src=x>', "<!-->", "<!--->", "<!-- a > b --!>", '<i data-role="navigation">', "</ >", "<b =>",
+    '<a href="x"title="y">', "<a href=/x/>", "<script a='>'>var a = '<p>no</p>'</script >", '<img alt="a > b"/>',
+])
+def test_tags_are_read_as_browsers_do(markup):
+    page = f"<article><p>It {markup} isn't here.</p><p>Isn't it?</p></article>"
+    assert html_text.Page(page).text(None) == "It isn't here. Isn't it?"
+
+
+@pytest.mark.parametrize("part, end", [
+    ("<font>a ", ""), ("<div>a ", ""), ('<div class="ad">a ', ""), ("<b>a<div>", "</b>" * 30_000), ("<p>a<i>", "</div>" * 30_000),
+    ("<a b='", ""), ("<a ", ""), ("<!-", ""), ("<svg ", ""), ("<script", ""), ("<a =", ""),
+])
+def test_time_grows_with_the_length_of_a_page(part, end):
+    def seconds(count):
+        start = time.process_time()
+        page = html_text.Page(part * count + end)
+        page.text(page.path_of(page.best()[1]))
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(40_000) < 5
