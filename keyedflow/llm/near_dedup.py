@@ -8,8 +8,10 @@ thresholds take more bands, so that pairs at the threshold are missed no more of
 
 Candidates are linked into families over their bands, without listing pairs. Each
 family is compared on full shingle sets in blocks of bounded size, which stop as
-soon as the members of a block are connected. Members of a larger family that are
-still apart from its main part are then compared with all its blocks.
+soon as the members of a block are connected. In a larger family whose members are
+still apart, those meet that share a shingle among their least common ones, as all
+pairs that are alike enough do. Pages of one template share only common shingles, so
+that they don't meet, however many there are.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.llm import corpus
@@ -32,8 +34,8 @@ SHINGLE_WORDS = 5
 PERCENT = 85
 BANDS, BAND_ROWS = 24, 5
 PERMUTATIONS = BANDS * BAND_ROWS // 2
-#: Signatures this much less alike than the threshold (six standard deviations) need no exact check.
-ESTIMATE_MARGIN = 0.2
+#: Signatures so many standard deviations less alike than the threshold need no exact check.
+ESTIMATE_DEVIATIONS = 6
 BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 2_000_000
 #: So many members, on average, are part of every block of a family and tie the blocks together.
 SHARED_MEMBERS = 16
@@ -110,6 +112,9 @@ def _sign(n_bands: int):
 def _links_within(percent: int):
     """Links that connect the members of a block as far as their shingle sets allow."""
 
+    share = percent / 100
+    least = share - ESTIMATE_DEVIATIONS * math.sqrt(share * (1 - share) / (2 * PERMUTATIONS))
+
     def links(block: pd.DataFrame) -> pd.DataFrame:
         block = block.drop_duplicates("doc_id").sort_values("doc_id")
         sets = [shingles(text) for text in block["text"]]
@@ -119,7 +124,7 @@ def _links_within(percent: int):
         ids = block["doc_id"].to_numpy()
         for i in range(1, len(ids)):
             alike = (values[:i] == values[i]).mean(1)
-            close = ((alike >= percent / 100 - ESTIMATE_MARGIN) & (parts[:i] != parts[i])
+            close = ((alike >= least) & (parts[:i] != parts[i])
                      & (100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])))
             for j in np.flatnonzero(close)[np.argsort(-alike[close], kind="stable")]:
                 if parts[i] == parts[j]:
@@ -144,13 +149,79 @@ def _compared(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return corpus.stored(held, "near")
 
 
+_LISTED = pa.schema([("family", pa.int64()), ("shingle", pa.int64()), ("doc_id", pa.int64()), ("component", pa.int64()),
+                     ("n_shingles", pa.int64())])
+
+
+def _listed(percent: int | None):
+    """Rows of the shingles of each member's text, or with ``percent`` only of its first ones.
+
+    First come those that are not ``common``, then by value. Of two sets with ``percent`` %
+    of their union in common, each has so many shingles of the other that they share one of
+    the first, whichever are called common.
+    """
+    def rows(parts):
+        for part in parts:
+            for member in part.to_pylist():
+                found = shingles(member["text"])
+                n = len(found)
+                if percent is not None:
+                    common = np.isin(found, np.array(member["common"] or [], np.int64).view(np.uint64))
+                    found = np.concatenate([found[~common], found[common]])[:n + 1 + -percent * n // 100]
+                for at in range(0, len(found), 1 << 16):
+                    values = found[at:at + (1 << 16)].view(np.int64)
+                    same = [np.full(len(values), member[name]) for name in ("family", "doc_id", "component")]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column) for column in (same[0], values, *same[1:], np.full(len(values), n))], schema=_LISTED)
+
+    return rows
+
+
+def _meetings(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Groups of members (doc_id, component, family, shared) that may hold links between components.
+
+    A group holds the members of a family that share one of their first shingles; groups
+    with the same members count once. What the family's shared members have in common
+    serves as its common shingles: they set the order only, so any choice gives the same links.
+    """
+    held = corpus.stored(members.join(texts.hint("merge"), "doc_id"), "apart")
+    columns = "family long, shingle long, doc_id long, component long, n_shingles long"
+    common = (held.filter("shared").mapInArrow(_listed(None), columns).groupBy("family", "shingle").count().filter("count > 1")
+              .groupBy("family").agg(F.collect_list("shingle").alias("common")))
+    first = corpus.stored(held.join(common, "family", "left").mapInArrow(_listed(percent), columns), "first-shingles")
+    groups = (first.groupBy("family", "shingle")
+              .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"),
+                   F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("too"))
+              .filter("least < most").groupBy("family", "n", "who", "too").agg(F.min("shingle").alias("shingle")))
+    return (first.join(groups.select("family", "shingle"), ["family", "shingle"])
+            .select("doc_id", "component", "n_shingles", F.struct("family", "shingle").alias("family")))
+
+
+def _blocks(members: str, total: str) -> Column:
+    return F.ceil(F.greatest(F.col(members) / BLOCK_MEMBERS, F.col(total) / BLOCK_SHINGLES)).cast("int")
+
+
+def _main_parts(members: DataFrame) -> DataFrame:
+    """Per family in several components: its ``main`` one, and the blocks for all members and for those apart from it."""
+    parts = members.groupBy("family", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+    largest = F.struct("n", "total", "component")
+    return (parts.groupBy("family").agg(F.max(largest).alias("main"), F.sum("n").alias("n"), F.sum("total").alias("total"))
+            .filter("n > main.n").withColumn("apart", F.col("n") - F.col("main.n"))
+            .withColumn("apart_total", F.col("total") - F.col("main.total"))
+            .select("family", F.col("main.component").alias("main"), _blocks("n", "total").alias("blocks"),
+                    _blocks("apart", "apart_total").alias("groups")))
+
+
+def _numbers(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def _family_links(texts: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect what is near within families (doc_id, n_shingles, family)."""
     sizes = families.groupBy("family").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("total"))
-    blocks = F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("total") / BLOCK_SHINGLES)).cast("int")
     spread = F.xxhash64("doc_id")
     members = corpus.stored(
-        families.join(sizes.withColumn("blocks", blocks), "family")
+        families.join(sizes.withColumn("blocks", _blocks("members", "total")), "family")
         .withColumn("own", F.pmod(spread, F.col("blocks")).cast("int"))
         .withColumn("shared", (F.col("blocks") > 1) & (F.pmod(spread, F.col("members")) < SHARED_MEMBERS)), "members")
     texts = corpus.stored(texts.join(members.select("doc_id").hint("merge"), "doc_id", "left_semi"), "member-texts")
@@ -164,19 +235,22 @@ def _family_links(texts: DataFrame, families: DataFrame, percent: int) -> DataFr
     if large.isEmpty():
         return links
     parts = components(links).withColumnsRenamed({"node": "doc_id"})
-    large = large.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    main = (large.groupBy("family", "component").count().groupBy("family")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("all"),
-                 F.max("count").alias("most")).filter("all > most")
-            .withColumn("groups", F.ceil((F.col("all") - F.col("most")) / BLOCK_MEMBERS).cast("int")))
-    large = large.join(main, "family")
-    targets = large.select("doc_id", "component", "family", F.col("own").alias("part"),
-                           F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
-    apart = large.filter("component <> main").select(
-        "doc_id", "component", "family", F.explode(every).alias("part"),
-        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("groups")).cast("int").alias("group"))
-    more = targets.union(apart).select("doc_id", "component", F.struct("family", "part", "group").alias("block"))
-    return links.union(_compared(texts, more, percent))
+    large = (large.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+             .select("doc_id", "component", "family", "n_shingles", "shared"))
+    apart = large.join(_main_parts(large).select("family"), "family", "left_semi").drop("n_shingles")
+    meeting = corpus.stored(_meetings(texts, apart, percent), "meetings")
+    return links.union(_compared(texts, _meeting_blocks(meeting), percent))
+
+
+def _meeting_blocks(meeting: DataFrame) -> DataFrame:
+    """Members of meetings in blocks, so that each one apart from the main component meets all others."""
+    meeting = meeting.join(_main_parts(meeting), "family")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    group = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("groups")).cast("int")
+    targets = meeting.select("doc_id", "component", "family", own.alias("part"), _numbers("groups").alias("group"))
+    apart = (meeting.filter("component <> main and (blocks > 1 or groups > 1)")
+             .select("doc_id", "component", "family", _numbers("blocks").alias("part"), group.alias("group")))
+    return targets.union(apart).select("doc_id", "component", F.struct("family", "part", "group").alias("block"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

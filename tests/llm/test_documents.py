@@ -100,6 +100,22 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert sorted(map(tuple, got.collect())) == near_expected(texts, 85)
 
 
+def test_texts_of_one_template_are_sent_in_proportion_to_their_number(spark, monkeypatch):
+    """Texts that share most words but are not alike enough, with a near copy of every tenth."""
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(near_dedup, "SHARED_MEMBERS", 4)
+    compared, sent = near_dedup._compared, []
+    monkeypatch.setattr(near_dedup, "_compared",
+                        lambda texts, members, percent: (sent.append(members.count()), compared(texts, members, percent))[1])
+    template = " ".join(f"t{k}" for k in range(120))
+    for n in (150, 300):
+        own = [" ".join(f"u{i}x{k}" for k in range(50)) for i in range(n)]
+        texts = [f"{template} {words}" for words in own] + [f"{template} {words} end" for words in own[::10]]
+        got = near_dedup.near_duplicates(frame(spark, texts))
+        assert sorted(map(tuple, got.collect())) == near_expected(texts, 85)
+    assert len(sent) == 4 and sent[2] + sent[3] < 2.5 * (sent[0] + sent[1]) and sent[3] < 100
+
+
 @pytest.mark.parametrize("percent", [50, 70, 80, 85, 95])
 def test_pairs_at_any_threshold_are_missed_equally_rarely(spark, percent):
     docs = frame(spark, ["one text of some words"])
