@@ -53,7 +53,7 @@ def _order_struct(order: list) -> Column:
 
 
 def running_fold(df: DataFrame, key: list[str], order: list, bucket: Column | None,
-                 folds: dict[str, Fold], distinct: bool = False) -> DataFrame:
+                 folds: dict[str, Fold], distinct: bool = False, tasks: int | None = None) -> DataFrame:
     """Add the ``folds`` columns to ``df``, computed per ``key`` in ``order``.
 
     ``bucket`` must never decrease along ``order`` within a key, as the ranges of
@@ -62,12 +62,14 @@ def running_fold(df: DataFrame, key: list[str], order: list, bucket: Column | No
     With ``distinct``, identical rows (copies of a record) are dropped inside
     the (key, bucket) partitioning the fold shuffles to anyway: copies share
     key and bucket, so one shuffle serves both the de-duplication and the fold.
+    ``tasks`` sets its number of tasks, for rows so small that Spark, which goes by
+    bytes, would give too many to one.
     """
     base = df if bucket is None else df.withColumn(_B, bucket)
     ordered = [F.col(c) if isinstance(c, str) else c for c in order]
     part = key if bucket is None else key + [_B]
     if distinct:
-        base = base.repartition(*[F.col(c) for c in part]).distinct()
+        base = base.repartition(*([tasks] if tasks else []), *[F.col(c) for c in part]).distinct()
     w_incl = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
     w_excl = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
     w_next = Window.partitionBy(*part).orderBy(*ordered).rowsBetween(1, Window.unboundedFollowing)

@@ -7,6 +7,8 @@ double spaces count as words and tabs stay inside words.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from keyedflow.functions.text import print_or_null, utf8, words_of
@@ -45,17 +47,24 @@ def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens(_lines(spark, tables_dir, "value")).select("partition", "offset", "position", "word")
 
 
+#: Lines between two cuts: a line can hold a frequent word several times, and one task sorts a word's range.
+RANGE_LINES = RANGE_ROWS >> 5
+#: Lines whose words make the work of one task, about.
+TASK_LINES = 1 << 14
+
+
 @job
-def word_count_changelog(spark: SparkSession, tables_dir: str, range_rows: int = RANGE_ROWS) -> DataFrame:
+def word_count_changelog(spark: SparkSession, tables_dir: str, range_rows: int = RANGE_LINES) -> DataFrame:
     """Running count of each word after every occurrence.
 
     Occurrences are ordered by (timestamp, partition, offset, position). Ranges of
-    ``range_rows`` records split a frequent word over many tasks.
+    ``range_rows`` lines split a frequent word over many tasks.
     """
     log = read_table(spark, tables_dir, "text_lines").select("partition", "offset", "value", "timestamp")
     folded = running_fold(tokens(log), key=["word"], order=["timestamp", "partition", "offset", "position"],
                           bucket=even_ranges(log, ["timestamp", "partition", "offset"], range_rows),
-                          folds={"count": Fold("count")}, distinct=True)
+                          folds={"count": Fold("count")}, distinct=True,
+                          tasks=max(spark.sparkContext.defaultParallelism, math.ceil(log.count() / TASK_LINES)))
     return folded.select("partition", "offset", F.col("position").cast("int").alias("position"),
                          "word", "count")
 

@@ -61,3 +61,14 @@ def test_few_rows_need_no_cut(spark):
 def test_jobs_do_not_depend_on_the_size_of_ranges(spark, job):
     whole, cut = job(spark, data_dir("odd")), job(spark, data_dir("odd"), range_rows=70)
     assert rows(cut, *cut.columns) == rows(whole, *whole.columns)
+
+
+def test_more_lines_get_more_tasks(spark, tmp_path, monkeypatch):
+    """However few bytes their words have."""
+    from tests.test_fixtures import write_log
+
+    monkeypatch.setattr(words, "TASK_LINES", 10)
+    write_log(spark, str(tmp_path), "text_lines", "word-count-input", [{"value": f"a b{n}", "offset": n} for n in range(400)])
+    log = words.word_count_changelog(spark, str(tmp_path))
+    assert log.rdd.getNumPartitions() == 40
+    assert sorted(r["count"] for r in log.filter("word = 'a'").collect()) == list(range(1, 401))
