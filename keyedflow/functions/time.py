@@ -11,7 +11,7 @@ def epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp")
 
 # yyyy-MM-ddTHH:mm:ss, an optional fraction of any length, and a trailing Z.
-_INSTANT = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]+))?Z\z"
+_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z\z"
 
 
 def parse_utc_instant(text: Column) -> Column:
@@ -20,13 +20,10 @@ def parse_utc_instant(text: Column) -> Column:
     Any number of fraction digits is accepted; digits below the microsecond are
     dropped (truncation). Impossible dates such as 2026-06-31 give null.
     """
-    ok = text.rlike(_INSTANT)
-    seconds = F.try_to_timestamp(F.regexp_extract(text, _INSTANT, 1),
-                                 F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    fraction = F.regexp_extract(text, _INSTANT, 2)
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("bigint")
-    return F.when(ok & seconds.isNotNull(),
-                  F.timestamp_micros(F.unix_micros(seconds) + micros))
+    seconds = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
+    fraction = F.rtrim(F.substring(text, 21, 6), F.lit("Z"))
+    micros = F.rpad(fraction, 6, "0").try_cast("bigint")
+    return F.when(text.rlike(_INSTANT), F.timestamp_micros(F.unix_micros(seconds) + micros))
 
 
 def truncate_ms(ts: Column) -> Column:

@@ -103,8 +103,8 @@ def typed_records(spark: SparkSession, tables_dir: str, *columns: str, valid: bo
     return distinct_records(t, *columns) if distinct else t.select(*keep)
 
 
-def valid_transactions(records: DataFrame) -> DataFrame:
-    return transactions(records).filter(F.col("reason").isNull())
+def valid_transactions(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return transactions(records, keep).filter(F.col("reason").isNull())
 
 
 def balance_document(count: Column, balance: Column, time: Column) -> Column:

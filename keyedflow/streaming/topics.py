@@ -69,7 +69,8 @@ def start_word_count_topic(spark: SparkSession, source: str, out: str, checkpoin
 def start_balance_topic(spark: SparkSession, source: str, out: str, checkpoint: str,
                         max_files: int | None = None, trigger: dict = CAUGHT_UP) -> StreamingQuery:
     """Publish the balance document of every account that a batch changed."""
-    valid = bank.valid_transactions(jobs._records(spark, source, headers=True, max_files=max_files))
+    valid = bank.valid_transactions(jobs._records(spark, source, headers=True, max_files=max_files),
+                                    keep=["account", "amount", "time_ms"])
     return _published(
         aggregate_by_key(valid, "account", "amount", "time_ms"), out, BALANCES, checkpoint, trigger,
         lambda batch: bank.finish_balances(batch).select(
